@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.prepare import PREPARED_COLUMNS, prepare_incidents
 from blotter.sources.synthetic import synthetic_incidents
+from blotter.storage import path_exists
 from blotter.tables import INCIDENT_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -17,13 +18,6 @@ class SourceMissing(FileNotFoundError):
     """The incident source does not exist."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def load_incidents(
     spark: SparkSession,
     source: str | DataFrame,
@@ -40,7 +34,7 @@ def load_incidents(
     """
     if isinstance(source, DataFrame):
         return prepare_incidents(source)
-    if not _path_exists(spark, source):
+    if not path_exists(spark, source):
         if not fallback:
             raise SourceMissing(f"incident source not found: {source}")
         log.warning("incident source %s not found; using %d synthetic incidents", source, n_synthetic)
