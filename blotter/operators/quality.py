@@ -81,3 +81,58 @@ def offense_code_issues(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.select("iucr", "primary_type", issue.alias("issue"), "rows", "first_record_id").filter(
         F.col("issue").isNotNull()
     )
+
+
+# The checks reported by ``revision_feed_checks``, in report order.
+FEED_CHECKS = ("redelivered", "unknown_record", "late_arrival", "same_time_conflict", "update_after_delete")
+
+
+def revision_feed_checks(revisions: DataFrame, incidents: DataFrame, late_after: str = "1 day") -> DataFrame:
+    """Rows of the revision feed that need care when merging: check, failing, total, share.
+
+    * ``redelivered``: copies beyond the first of a revision id.
+    * ``unknown_record``: rows changing a record the incident table lacks.
+    * ``late_arrival``: rows received more than ``late_after`` after the change.
+    * ``same_time_conflict``: rows whose record has another revision id with
+      the same change time, so only the id orders them.
+    * ``update_after_delete``: updates ordered after the record's first delete,
+      which the merge ignores.
+
+    Each check is an aggregate or a key join; nothing is sorted per record.
+    """
+    kind = F.lower(F.col("change_kind"))
+    rows = F.count(F.lit(1)).alias("total")
+
+    def check(df: DataFrame, name: str, failing) -> DataFrame:
+        return df.agg(F.lit(name).alias("check"), failing.cast("bigint").alias("failing"), rows)
+
+    redelivered = check(revisions, "redelivered", F.count(F.lit(1)) - F.countDistinct("revision_id"))
+    late = check(
+        revisions,
+        "late_arrival",
+        F.count_if(F.col("received_at") > F.col("revised_at") + F.expr(f"INTERVAL {late_after}")),
+    )
+    known = incidents.select("record_id").distinct().withColumn("_known", F.lit(True))
+    unknown = check(revisions.join(known, on="record_id", how="left"), "unknown_record", F.count_if(F.col("_known").isNull()))
+    per_time = revisions.groupBy("record_id", "revised_at").agg(
+        F.countDistinct("revision_id").alias("_ids"), F.count(F.lit(1)).alias("_rows")
+    )
+    same_time = per_time.agg(
+        F.lit("same_time_conflict").alias("check"),
+        F.coalesce(F.sum(F.when(F.col("_ids") > 1, F.col("_rows"))), F.lit(0)).cast("bigint").alias("failing"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total"),
+    )
+    first_delete = revisions.filter(kind == "delete").groupBy("record_id").agg(
+        F.min(F.struct("revised_at", "revision_id")).alias("_first_delete")
+    )
+    after = (kind == "update") & (F.struct("revised_at", "revision_id") > F.col("_first_delete"))
+    after_delete = check(
+        revisions.join(first_delete, on="record_id", how="left"), "update_after_delete", F.count_if(F.coalesce(after, F.lit(False)))
+    )
+    out = redelivered.unionByName(unknown).unionByName(late).unionByName(same_time).unionByName(after_delete)
+    return out.select(
+        "check",
+        "failing",
+        F.col("total").cast("bigint").alias("total"),
+        F.try_divide(F.col("failing").cast("double"), F.col("total")).alias("share"),
+    )

@@ -61,6 +61,11 @@ def arrest_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.arrest_rates(read_incidents(spark, tables_dir), ["year"])
 
 
+def arrest_rate_by_beat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident count and arrest rate per beat within each district."""
+    return agg.arrest_rates(read_incidents(spark, tables_dir), ["district", "beat"])
+
+
 def arrest_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = agg.arrest_rates(read_incidents(spark, tables_dir), ["location_description"])
     return out.withColumnRenamed("location_description", "location")
@@ -225,6 +230,11 @@ ARREST_RATE_BY_DISTRICT_SQL = _rates_sql("district", "district")
 ARREST_RATE_BY_HOUR_SQL = _rates_sql(STRICT_HOUR_SQL, "hour")
 ARREST_RATE_BY_YEAR_SQL = _rates_sql("year", "year")
 ARREST_RATE_BY_LOCATION_SQL = _rates_sql("location_description", "location")
+ARREST_RATE_BY_BEAT_SQL = """
+SELECT district, beat, COUNT(*) AS total, COUNT(*) FILTER (WHERE arrest) AS arrests,
+       CASE WHEN COUNT(arrest) > 0 THEN (COUNT(*) FILTER (WHERE arrest))::DOUBLE / COUNT(arrest) END AS arrest_rate
+FROM incident_reports GROUP BY district, beat
+"""
 
 DOMESTIC_ARREST_RATES_SQL = """
 SELECT primary_type, domestic, COUNT(*) AS total,

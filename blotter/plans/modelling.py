@@ -17,6 +17,7 @@ are raised to its size (a larger bin count only refines numeric splits).
 from __future__ import annotations
 
 import logging
+import os
 import time
 from dataclasses import dataclass, field
 
@@ -31,7 +32,7 @@ from blotter.operators import features as fx
 from blotter.operators.auc import exact_auc
 from blotter.operators.metrics import classification_metrics, confusion_matrix
 from blotter.operators.prepare import prepare_incidents
-from blotter.storage import shared_dir
+from blotter.storage import run_dir, shared_dir
 from blotter.tables import read_incidents
 
 log = logging.getLogger(__name__)
@@ -147,18 +148,40 @@ def fit_model(spec: ModelSpec, split: EncodedSplit) -> FittedModel:
     return FittedModel(spec, model, seconds, scored)
 
 
-def test_metrics(scored: DataFrame, group_cols=("model",)) -> DataFrame:
-    """Exact AUC plus accuracy, weighted F1/precision/recall and cells per group."""
+def stored_scores(parts: list[DataFrame], path: str) -> DataFrame:
+    """Write each model's narrow scores once and read them back as one table.
+
+    A plan that scores with several fitted models ships every model to every
+    task of the stage that unions them; writing each model's scores in its
+    own small job, then reading the files, keeps each task to one model and
+    cuts the lineage before the grouped evaluation.
+    """
+    spark = parts[0].sparkSession
+    for i, part in enumerate(parts):
+        part.write.parquet(os.path.join(path, f"part={i}"))
+    return spark.read.schema(parts[0].schema).parquet(path)
+
+
+def holdout_metrics(scored: DataFrame, group_cols=("model",)) -> list:
+    """Exact AUC plus accuracy, weighted F1/precision/recall and cells, one row per group.
+
+    The scores are materialised once (narrow columns, spilling to disk) and
+    both the confusion aggregate and the ROC job read them.
+    """
     group_cols = list(group_cols)
-    cells = confusion_matrix(scored, group_cols, "label", "predicted")
-    metrics = classification_metrics(cells, group_cols)
-    aucs = exact_auc(scored, group_cols, "p_arrest", "label", "auc")
-    return metrics.join(aucs, on=group_cols, how="left")
+    narrow = scored.select(*group_cols, "label", "p_arrest", "predicted").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = confusion_matrix(narrow, group_cols, "label", "predicted")
+        metrics = classification_metrics(cells, group_cols)
+        aucs = exact_auc(narrow, group_cols, "p_arrest", "label", "auc")
+        return metrics.join(aucs, on=group_cols, how="left").collect()
+    finally:
+        narrow.unpersist()
 
 
 def _single_model_row(spark: SparkSession, fitted: FittedModel, split: EncodedSplit, extra: dict, schema: T.StructType):
     scored = fitted.scored.withColumn("model", F.lit(fitted.spec.name))
-    m = test_metrics(scored).first()
+    m = holdout_metrics(scored)[0]
     row = dict(
         train_rows=split.train_rows,
         scored_rows=int(m["scored_rows"]),
@@ -302,11 +325,11 @@ def compare_classifiers(spark: SparkSession, prepared: DataFrame, specs: list[Mo
     split = encode_split(prepared)
     try:
         fitted = [fit_model(s, split) for s in specs]
-        scored = None
-        for f in fitted:
-            part = f.scored.select(F.lit(f.spec.name).alias("model"), "label", "p_arrest", "predicted")
-            scored = part if scored is None else scored.unionByName(part)
-        metrics = {r["model"]: r for r in test_metrics(scored).collect()}
+        parts = [
+            f.scored.select(F.lit(f.spec.name).alias("model"), "label", "p_arrest", "predicted") for f in fitted
+        ]
+        scored = stored_scores(parts, os.path.join(run_dir(spark, "model_comparison"), "scores"))
+        metrics = {r["model"]: r for r in holdout_metrics(scored)}
         rows = []
         best_auc, best_name = None, None
         for f in fitted:  # first listed wins a tie

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.descriptive import STRICT_TIME_SQL
-from blotter.operators.quality import offense_code_issues, validation_counts
+from blotter.operators.quality import offense_code_issues, revision_feed_checks, validation_counts
 from blotter.operators.sketch import approx_top_values
 from blotter.operators.versions import REVISED_FIELDS, apply_revisions, latest_version
 from blotter.storage import run_dir
@@ -53,6 +53,10 @@ def offense_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offense_code_issues(read_incidents(spark, tables_dir), read_table(spark, tables_dir, "offense_codes"))
 
 
+def revision_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revision_feed_checks(read_table(spark, tables_dir, "report_revisions"), read_incidents(spark, tables_dir))
+
+
 def approx_top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return approx_top_values(read_incidents(spark, tables_dir), "primary_type", k)
 
@@ -150,3 +154,22 @@ d AS (
 SELECT m.model_name, m.district, m.scored_rows, m.accuracy, a.auc
 FROM m LEFT JOIN a ON m.model_name = a.model_name AND m.district IS NOT DISTINCT FROM a.district
 """
+
+REVISION_FEED_QUALITY_SQL = """
+WITH r AS (SELECT * FROM report_revisions),
+fd AS (SELECT record_id, min((revised_at, revision_id)) AS first_delete
+       FROM r WHERE lower(change_kind) = 'delete' GROUP BY record_id),
+pt AS (SELECT record_id, revised_at, COUNT(DISTINCT revision_id) AS ids, COUNT(*) AS n
+       FROM r GROUP BY record_id, revised_at),
+c AS (
+  SELECT 'redelivered' AS "check", COUNT(*) - COUNT(DISTINCT revision_id) AS failing FROM r
+  UNION ALL SELECT 'unknown_record', COUNT(*) FILTER (WHERE record_id NOT IN (SELECT record_id FROM incident_reports)) FROM r
+  UNION ALL SELECT 'late_arrival', COUNT(*) FILTER (WHERE received_at > revised_at + INTERVAL 1 DAY) FROM r
+  UNION ALL SELECT 'same_time_conflict', COALESCE(SUM(n) FILTER (WHERE ids > 1), 0) FROM pt
+  UNION ALL SELECT 'update_after_delete', COUNT(*) FROM r JOIN fd USING (record_id)
+            WHERE lower(change_kind) = 'update' AND (revised_at, revision_id) > first_delete
+)
+SELECT "check", CAST(failing AS BIGINT) AS failing, (SELECT COUNT(*) FROM r) AS total,
+       CASE WHEN (SELECT COUNT(*) FROM r) > 0 THEN failing::DOUBLE / (SELECT COUNT(*) FROM r) END AS share
+FROM c
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,8 +28,8 @@ from pyspark.sql import types as T
 
 from blotter.operators import features as fx
 from blotter.operators.auc import exact_auc
-from blotter.plans.modelling import positive_probability, prepared_incidents, spread
-from blotter.storage import shared_dir
+from blotter.plans.modelling import positive_probability, prepared_incidents, spread, stored_scores
+from blotter.storage import run_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -114,10 +115,8 @@ def cross_validate_forest(
                 )
                 held_out_scores.append(scored)
             log.info("fold %d fitted %d settings", k, len(grid))
-        union = held_out_scores[0]
-        for s in held_out_scores[1:]:
-            union = union.unionByName(s)
-        aucs = exact_auc(union, ["num_trees", "max_depth", "fold"], "p_arrest", "label", "fold_auc")
+        scores = stored_scores(held_out_scores, os.path.join(run_dir(spark, "forest_search"), "scores"))
+        aucs = exact_auc(scores, ["num_trees", "max_depth", "fold"], "p_arrest", "label", "fold_auc")
         rows = [(r["num_trees"], r["max_depth"], r["fold"], r["fold_auc"]) for r in aucs.collect()]
     finally:
         for df in cached:

@@ -18,15 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+_local_root: str | None = None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables."""
+    global _local_root
     sc = spark.sparkContext
     root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CONF_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="blotter-")
-        spark.conf.set(_CONF_KEY, root)
+        if _local_root is None:
+            _local_root = tempfile.mkdtemp(prefix="blotter-")
+        root = _local_root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

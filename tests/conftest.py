@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,8 +18,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="blotter-tests-"))
     yield session
 
 
@@ -37,16 +34,3 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def rows_of(df):
-    """Rows as plain tuples, in a stable order, floats rounded to 9 places."""
-
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, 9)
-        if isinstance(v, list):
-            return tuple(norm(x) for x in v)
-        return v
-
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)

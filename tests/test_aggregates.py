@@ -5,7 +5,7 @@ from blotter.operators.prepare import drop_incomplete, filter_positive, prepare_
 from blotter.plans.report import incident_report
 from blotter.tables import INCIDENT_SCHEMA
 
-from conftest import rows_of
+from rowsutil import rows_of
 
 
 def incidents(spark, rows):

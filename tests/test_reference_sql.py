@@ -53,6 +53,8 @@ CASES = {
     "revision_upsert": (R.revision_upsert, R.REVISION_UPSERT_SQL),
     "incident_validation": (R.incident_validation, R.INCIDENT_VALIDATION_SQL),
     "offense_code_check": (R.offense_code_check, R.OFFENSE_CODE_CHECK_SQL),
+    "revision_feed_quality": (R.revision_feed_quality, R.REVISION_FEED_QUALITY_SQL),
+    "arrest_rate_by_beat": (D.arrest_rate_by_beat, D.ARREST_RATE_BY_BEAT_SQL),
     "string_index": (E.string_index, E.STRING_INDEX_SQL),
     "skip_unseen": (E.skip_unseen, E.SKIP_UNSEEN_SQL),
     "assemble_features": (E.assemble_features, E.ASSEMBLE_FEATURES_SQL),

@@ -8,7 +8,7 @@ from blotter.streaming.sink import keyed_log, read_latest, run_available
 from blotter.operators.versions import apply_revisions, latest_version
 from blotter.tables import INCIDENT_SCHEMA, REVISION_SCHEMA, read_incidents, read_table
 
-from conftest import rows_of
+from rowsutil import rows_of
 
 
 def _chunks(df, n):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.operators.versions import apply_revisions, latest_version
 from blotter.tables import INCIDENT_SCHEMA, REVISION_SCHEMA
 
-from conftest import rows_of
+from rowsutil import rows_of
 
 
 def incident(rid, updated, arrest=False, ptype="A", district=1):
