@@ -175,8 +175,13 @@ def binned_auc(
         F.array_distinct(F.percentile_approx("_score", probs, accuracy)).alias("_cuts")
     )
     # One small row per group; Spark broadcasts it when its size allows.
-    binned = counts.join(cuts, on=group_cols, how="inner").select(
-        *group_cols, _bin_of(F.col("_cuts"), F.col("_score")).cast("double").alias("_score"), "_pos", "_neg"
+    c, k = counts.alias("c"), cuts.alias("k")
+    cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"k.{g}")) for g in group_cols]
+    binned = c.join(k, on=cond, how="inner").select(
+        *(F.col(f"c.{g}").alias(g) for g in group_cols),
+        _bin_of(F.col("k._cuts"), F.col("c._score")).cast("double").alias("_score"),
+        F.col("c._pos").alias("_pos"),
+        F.col("c._neg").alias("_neg"),
     )
     per_bin = binned.groupBy(*group_cols, "_score").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     return _rank_sum_auc(per_bin, group_cols, out_col)

@@ -108,9 +108,16 @@ def evaluate_scores(
     cells = confusion_matrix(df, group_cols, label_col, prediction_col)
     metrics = classification_metrics(cells, group_cols)
     auc = exact_auc(df, group_cols, score_col, label_col, "auc")
-    joined = metrics.join(auc, on=group_cols, how="left") if group_cols else metrics.join(auc, how="left")
+    if not group_cols:
+        # Both sides are single rows.
+        metrics, auc = metrics.withColumn("_one", F.lit(1)), auc.withColumn("_one", F.lit(1))
+        group_cols = ["_one"]
+    m, a = metrics.alias("m"), auc.alias("a")
+    cond = [F.col(f"m.{g}").eqNullSafe(F.col(f"a.{g}")) for g in group_cols]
+    joined = m.join(a, on=cond, how="left")
+    keys = [F.col(f"m.{g}").alias(g) for g in group_cols if g != "_one"]
     return joined.select(
-        *group_cols, "scored_rows", "auc", "accuracy", "f1", "precision", "recall", *CELLS
+        *keys, "scored_rows", F.col("a.auc").alias("auc"), "accuracy", "f1", "precision", "recall", *CELLS
     )
 
 

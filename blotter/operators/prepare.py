@@ -54,8 +54,15 @@ def with_flag_text(df: DataFrame, flag_col: str = "domestic", out_col: str = "do
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_FOR_MODEL) -> DataFrame:
-    """Drop rows with a null in any required column; blank text is kept."""
-    return df.dropna(how="any", subset=list(required))
+    """Drop rows with a null in any required column; blank text is kept.
+
+    Written as plain ``IS NOT NULL`` predicates so that those on stored
+    columns reach the Parquet scan as pushed filters.
+    """
+    keep = F.lit(True)
+    for c in required:
+        keep = keep & F.col(c).isNotNull()
+    return df.filter(keep)
 
 
 def filter_positive(df: DataFrame, flag_col: str = "arrest") -> DataFrame:
