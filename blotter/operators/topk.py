@@ -33,3 +33,13 @@ def top_k_per_group(
     """The first ``k`` rows by ``order`` within each group, ranked 1..k."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, n: int = 5, order: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order`` (all columns kept), for a quick look at a table.
+
+    With an order this is a top-k, so each task keeps at most ``n`` rows.
+    """
+    if order is None:
+        return df.limit(n)
+    return df.orderBy(*order).limit(n)

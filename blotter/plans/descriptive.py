@@ -8,6 +8,7 @@ included) and values are used as stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from blotter.operators import aggregates as agg
@@ -143,6 +144,15 @@ def prepare_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prep.prepare_incidents(read_incidents(spark, tables_dir))
 
 
+def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` prepared incidents by record id, raw and derived columns side by side."""
+    from blotter.operators.topk import preview as first_rows
+
+    rows = prep.prepare_incidents(read_incidents(spark, tables_dir), keep=None)
+    cols = ["record_id", "date_text", "hour", "arrest", "label", "domestic", "domestic_str", "primary_type", "district"]
+    return first_rows(rows.select(*cols), n, [F.asc(c) for c in cols])
+
+
 def table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     from blotter.sources.schema import table_schema as describe
 
@@ -297,6 +307,19 @@ SELECT record_id, primary_type, district, hour, domestic_str, label FROM ({PREPA
 
 FILTER_POSITIVE_SQL = "SELECT * FROM incident_reports WHERE arrest"
 
+PREVIEW_SQL = f"""
+SELECT record_id, date_text, hour, arrest, label, domestic, domestic_str, primary_type, district
+FROM (
+  SELECT *, {STRICT_HOUR_SQL} AS hour, CAST(arrest AS INTEGER) AS label,
+         CASE WHEN domestic THEN 'true' WHEN NOT domestic THEN 'false' END AS domestic_str
+  FROM incident_reports
+)
+WHERE district IS NOT NULL AND primary_type IS NOT NULL AND hour IS NOT NULL
+  AND domestic_str IS NOT NULL AND label IS NOT NULL
+ORDER BY record_id, date_text, hour, arrest, label, domestic, domestic_str, primary_type, district
+LIMIT 5
+"""
+
 _REPORT_TYPES_SQL = """
 SELECT primary_type AS key, COUNT(*) AS total, COUNT(*) FILTER (WHERE arrest) AS arrests,
        CASE WHEN COUNT(arrest) > 0 THEN (COUNT(*) FILTER (WHERE arrest))::DOUBLE / COUNT(arrest) END AS rate

@@ -37,6 +37,7 @@ CASES = {
     "flag_to_string": (D.flag_to_string, D.FLAG_TO_STRING_SQL),
     "drop_incomplete": (D.drop_incomplete, D.DROP_INCOMPLETE_SQL),
     "filter_positive": (D.filter_positive, D.FILTER_POSITIVE_SQL),
+    "preview": (D.preview, D.PREVIEW_SQL),
     "prepare_incidents": (D.prepare_incidents, D.PREPARE_INCIDENTS_SQL),
     "load_incidents": (I.load_incidents, D.PREPARE_INCIDENTS_SQL),
     "confusion_matrix": (S.confusion_matrix, S.CONFUSION_MATRIX_SQL),
