@@ -64,3 +64,47 @@ def test_streaming_upsert_matches_batch_under_reordering(spark, sf001, tmp_path)
     fields = ["record_id", "arrest", "domestic", "primary_type", "location_description", "district", "last_revision_id"]
     expected = apply_revisions(base, revisions).select(*fields)
     assert rows_of(got.select(*fields)) == rows_of(expected)
+
+
+def test_export_stream_ingests_each_file_once(spark, sf001, tmp_path):
+    from blotter.sources.export import ingest_lines
+    from blotter.streaming.jobs import ingest_export_stream
+    from blotter.tables import EXPORT_LINE_SCHEMA
+
+    lines = read_table(spark, sf001, "export_lines")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    src = str(tmp_path / "src")
+    root = str(tmp_path / "run")
+    half = len(names) // 2 or 1
+    for i, name in enumerate(names[:half]):
+        lines.filter(F.col("file_name") == name).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+    stream = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    ingest_export_stream(spark, stream, root)
+    for i, name in enumerate(names[half:], start=half):
+        lines.filter(F.col("file_name") == name).coalesce(1).write.parquet(os.path.join(src, f"f{i}"))
+    good, bad = ingest_export_stream(spark, stream, root)  # restart: only new files are read
+    batch_good, batch_bad = ingest_lines(lines)
+    assert rows_of(good) == rows_of(batch_good)
+    assert rows_of(bad) == rows_of(batch_bad)
+
+
+def test_daily_counts_keep_rows_within_the_watermark(spark, tmp_path):
+    from blotter.streaming.jobs import daily_counts
+
+    schema = "date_text string"
+    src = str(tmp_path / "src")
+    # Made-up incident dates: two days in order, then a row 40 days late.
+    first = [("01/05/2024 01:00:00 AM",), ("01/05/2024 11:00:00 PM",), ("02/20/2024 12:30:00 PM",), ("bad",)]
+    late = [("01/06/2024 03:00:00 AM",), ("02/20/2024 01:00:00 PM",)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    out = str(tmp_path / "out")
+    writer = daily_counts(stream, "30 days").writeStream.outputMode("update").foreachBatch(keyed_log(out))
+    run_available(writer, str(tmp_path / "ckpt"))
+    got = {str(r.day): r["count"] for r in read_latest(spark, out, ["day"]).collect()}
+    # Rows within the delay always count; a row later than the delay may be dropped.
+    assert got["2024-01-05"] == 2 and got["2024-02-20"] == 2
+    assert set(got) <= {"2024-01-05", "2024-01-06", "2024-02-20"} and got.get("2024-01-06", 1) == 1
