@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.draws import uniform_draw
+
 # Model inputs in vector order, and the raw columns the two indices encode.
 FEATURE_NAMES = ("district", "category_index", "hour", "domestic_index")
 INDEXED = (("primary_type", "category_index"), ("domestic_str", "domestic_index"))
@@ -75,15 +77,20 @@ def random_split(
     train_weight: float = 0.8,
     seed: int = 42,
     flag_col: str = "is_train",
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Flag each row for training with probability ``train_weight``.
 
-    The draw is ``rand(seed)``, which depends on the seed, the task and the
-    row's position in it. Over a table read from storage the same input and
-    read layout give the same assignment on every run, including a task
-    re-run after an executor is lost; repeated rows draw independently.
+    Without ``key`` the draw is ``rand(seed)``, which depends on the seed, the
+    task and the row's position in it: over a table read from storage the
+    same input and read layout give the same assignment on every run,
+    including a task re-run after an executor is lost, and repeated rows draw
+    independently. With ``key`` the draw is a hash of the key columns, so the
+    assignment survives any change of layout and rows sharing a key land
+    together.
     """
-    return df.withColumn(flag_col, F.rand(seed) < F.lit(train_weight))
+    draw = uniform_draw(seed, "split", *key) if key else F.rand(seed)
+    return df.withColumn(flag_col, draw < F.lit(train_weight))
 
 
 def train_test_split(
@@ -91,10 +98,11 @@ def train_test_split(
     weights: tuple[float, float] = (0.8, 0.2),
     seed: int = 42,
     persist: bool = True,
+    key: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Disjoint train and test sets, persisted (memory, spilling to disk) for reuse."""
     share = weights[0] / (weights[0] + weights[1])
-    flagged = random_split(df, share, seed, "_is_train")
+    flagged = random_split(df, share, seed, "_is_train", key)
     train = flagged.filter(F.col("_is_train")).drop("_is_train")
     test = flagged.filter(~F.col("_is_train")).drop("_is_train")
     if persist:

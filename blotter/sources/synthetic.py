@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.draws import uniform_draw
+
 # Incident categories and their base arrest rates.
 BASE_RATES = (
     ("NARCOTICS", 0.85),
@@ -55,12 +57,6 @@ YEAR_WEIGHTS = ((2020, 0.05), (2021, 0.06), (2022, 0.10), (2023, 0.40), (2024, 0
 DOMESTIC_SHARE = 0.15
 
 
-def uniform_draw(seed: int, name: str, id_col: str = "id") -> Column:
-    """A uniform [0, 1) value from a hash of (seed, draw name, row id)."""
-    h = F.xxhash64(F.lit(seed), F.lit(name), F.col(id_col))
-    return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
-
-
 def weighted_choice(u: Column, choices: Sequence[tuple[object, float]]) -> Column:
     """The choice whose normalised cumulative weight first exceeds ``u``."""
     total = float(sum(w for _, w in choices))

@@ -45,3 +45,12 @@ def test_features_array(spark, sf001):
     out = assemble_features(spark, sf001)
     r = out.first()
     assert len(r.features) == 4 and all(isinstance(x, float) for x in r.features)
+
+
+def test_keyed_split_survives_repartitioning(spark, sf01):
+    from blotter.plans.modelling import prepared_incidents
+
+    rows = prepared_incidents(spark, sf01).select("record_id")
+    a = fx.random_split(rows, key=["record_id"])
+    b = fx.random_split(rows.repartition(7), key=["record_id"])
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
