@@ -65,11 +65,16 @@ def feature_encoding(spark: SparkSession, tables_dir: str, cut_year: int = CUT_Y
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, train_weight: float = 0.8, seed: int = 42) -> DataFrame:
-    """record_id and is_train for every prepared row; logs the size of both sets."""
-    flagged = fx.random_split(prepared_incidents(spark, tables_dir), train_weight, seed, "is_train")
-    sizes = flagged.agg(F.count_if("is_train").alias("train"), F.count_if(~F.col("is_train")).alias("test")).first()
-    log.info("train rows %d, test rows %d", sizes["train"], sizes["test"])
-    return flagged.select("record_id", "is_train")
+    """record_id and is_train for every prepared row.
+
+    Both sets are persisted (memory, spilling to disk) so later fits reuse
+    them, and their sizes are logged.
+    """
+    train, test = fx.train_test_split(prepared_incidents(spark, tables_dir), (train_weight, 1 - train_weight), seed)
+    log.info("train rows %d, test rows %d", train.count(), test.count())
+    return train.select("record_id", F.lit(True).alias("is_train")).unionByName(
+        test.select("record_id", F.lit(False).alias("is_train"))
+    )
 
 
 # Reference statements in portable SQL over tables registered under their
