@@ -21,7 +21,7 @@ from blotter.operators.prepare import prepare_incidents
 from blotter.operators.versions import REVISED_FIELDS, latest_version, revision_effects
 from blotter.sources.export import parse_export_lines, quarantined, valid_rows
 from blotter.storage import path_exists, run_dir
-from blotter.streaming.sink import keyed_log, read_latest, read_log, run_available, stream_table
+from blotter.streaming.sink import compact, keyed_log, read_latest, read_log, run_available, stream_table
 from blotter.tables import read_incidents
 
 
@@ -65,7 +65,7 @@ def _run_keyed(spark: SparkSession, stream: DataFrame, keys, job: str) -> DataFr
     out = os.path.join(root, "table")
     writer = stream.writeStream.outputMode("update").foreachBatch(keyed_log(out))
     run_available(writer, os.path.join(root, "checkpoint"))
-    return read_latest(spark, out, keys)
+    return compact(spark, read_latest(spark, out, keys), os.path.join(root, "current"))
 
 
 def streaming_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def upsert_revisions(spark: SparkSession, base: DataFrame, revisions: DataFrame,
 
     writer = effects.writeStream.outputMode("update").foreachBatch(keyed_log(log_path, merge))
     run_available(writer, os.path.join(root, "checkpoint"))
-    return current_rows(spark, stored_base, log_path)
+    return compact(spark, current_rows(spark, stored_base, log_path), os.path.join(root, "current"))
 
 
 def current_rows(spark: SparkSession, base: DataFrame, log_path: str) -> DataFrame:

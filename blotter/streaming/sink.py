@@ -5,7 +5,7 @@ changed in a micro-batch. ``keyed_log`` stores each batch's output under its
 own batch folder, overwriting that folder if the batch is replayed after a
 failure, so a restart never duplicates a batch. The current table is the
 latest row per key across batches (``read_latest``); a periodic compaction
-can rewrite it as a single snapshot without changing what readers see.
+(``compact``) rewrites it as a single snapshot without changing what readers see.
 """
 
 from __future__ import annotations
@@ -59,6 +59,15 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return latest.select(*keys, *(F.col("_last")[c].alias(c) for c in cols))
 
 
+def compact(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
+    """Write the current rows as one snapshot at ``path`` and return it read back.
+
+    Readers then scan one snapshot instead of every batch folder of the log.
+    """
+    current.write.parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
+
+
 def run_available(writer, checkpoint: str):
     """Run a streaming query over everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
