@@ -42,7 +42,7 @@ MODEL_NAMES = ("linear", "forest", "boosted")
 
 @dataclass
 class ModelSpec:
-    """A classifier with the reference settings of the training job."""
+    """A classifier and its settings in the training job."""
 
     name: str
     kind: str

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from blotter.operators.auc import binned_auc, exact_auc
 from blotter.operators.metrics import classification_metrics, confusion_matrix, evaluate_scores
 
-# Published confusion cells (tn, fp, fn, tp) with their accuracy, F1, precision and recall.
+# Confusion cells (tn, fp, fn, tp) with their accuracy, F1, precision and recall to four places.
 GOLDENS = [
     ((1163, 141, 385, 240), (0.7273, 0.7059, 0.7120, 0.7273)),
     ((1170, 134, 188, 437), (0.8331, 0.8310, 0.8304, 0.8331)),
@@ -17,7 +17,7 @@ GOLDENS = [
 
 
 @pytest.mark.parametrize("cells,expected", GOLDENS)
-def test_published_goldens(spark, cells, expected):
+def test_metric_goldens(spark, cells, expected):
     df = spark.createDataFrame([("m", *cells)], "model_name string, tn long, fp long, fn long, tp long")
     r = classification_metrics(df).first()
     got = (r.accuracy, r.f1, r.precision, r.recall)
