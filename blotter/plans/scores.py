@@ -7,12 +7,16 @@ limit scale and one model holding most rows is combined map-side.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import auc as roc
 from blotter.operators import metrics as m
 from blotter.operators.versions import latest_version
+from blotter.plans.records import write_table
+from blotter.storage import run_dir
 from blotter.tables import read_incidents, read_table
 
 
@@ -70,7 +74,11 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and AUC per (model, district of the incident's current version)."""
     current = latest_version(read_incidents(spark, tables_dir)).select("record_id", "district")
-    scores = _scores(spark, tables_dir).join(current, on="record_id", how="left")
+    joined_scores = _scores(spark, tables_dir).join(current, on="record_id", how="left").select(
+        "model_name", "district", "label", "probability", "prediction"
+    )
+    # Both the cells and the ROC job read the joined scores: store them once.
+    scores = write_table(joined_scores, os.path.join(run_dir(spark, "district_scores"), "scores"))
     groups = ["model_name", "district"]
     cells = scores.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("scored_rows"),
