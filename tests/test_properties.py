@@ -45,3 +45,62 @@ def test_preparation_ignores_session_settings(spark, sf01, ansi, zone):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _fold(base_rows, revisions):
+    """Apply revisions one at a time in change order: the literal merge rule."""
+    fields = ("arrest", "domestic", "primary_type", "location_description", "district")
+    current = {rid: dict(zip(fields, vals), last=None) for rid, *vals in base_rows}
+    seen = {}
+    for rev in revisions:
+        seen.setdefault(rev[0], rev)
+    for rev_id, rid, revised, kind, *vals in sorted(seen.values(), key=lambda r: (r[2], r[0])):
+        if kind == "delete":
+            current.pop(rid, None)
+        elif rid in current:
+            for f, v in zip(fields, vals):
+                if v is not None:
+                    current[rid][f] = v
+            current[rid]["last"] = rev_id
+    return {(rid, *(row[f] for f in fields), row["last"]) for rid, row in current.items()}
+
+
+revision_rows = st.lists(
+    st.tuples(
+        st.integers(1, 40),  # revision id
+        st.integers(1, 6),  # record id
+        st.integers(1, 5),  # change day
+        st.sampled_from(["update", "update", "delete"]),
+        st.sampled_from([None, True, False]),
+        st.sampled_from([None, True, False]),
+        st.sampled_from([None, "A", "B"]),
+        st.sampled_from([None, "STREET", "PARK"]),
+        st.sampled_from([None, 1, 2]),
+    ),
+    max_size=25,
+).map(lambda rows: list({r[0]: r for r in rows}.values()))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(revs=revision_rows, copies=st.integers(1, 2))
+def test_revision_merge_equals_sequential_fold(spark, revs, copies):
+    import datetime as dt
+
+    from blotter.operators.versions import apply_revisions
+
+    base_rows = [(rid, False, False, "A", "STREET", 1) for rid in (1, 2, 3, 4)]
+    base = spark.createDataFrame(
+        base_rows,
+        "record_id long, arrest boolean, domestic boolean, primary_type string, location_description string, district int",
+    )
+    feed_rows = [
+        (r[0], r[1], dt.datetime(2024, 1, r[2]), dt.datetime(2024, 2, 1), *r[3:]) for r in revs
+    ] * copies
+    feed = spark.createDataFrame(
+        feed_rows,
+        "revision_id long, record_id long, revised_at timestamp_ntz, received_at timestamp_ntz, change_kind string, "
+        "arrest boolean, domestic boolean, primary_type string, location_description string, district int",
+    )
+    got = {tuple(r) for r in apply_revisions(base, feed).collect()}
+    expected = _fold(base_rows, [(r[0], r[1], r[2], *r[3:]) for r in revs])
+    assert got == expected
