@@ -31,9 +31,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isdir(path) or not path.startswith(("/", "file:")):
+    if not os.path.isfile(path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder = os.path.dirname(os.path.abspath(path))
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
 def keyed_log(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
