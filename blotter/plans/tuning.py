@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.draws import uniform_draw
 from blotter.operators import features as fx
 from blotter.operators.auc import exact_auc
 from blotter.plans.modelling import positive_probability, prepared_incidents, spread, stored_scores
@@ -56,9 +57,14 @@ def forest(num_trees: int, max_depth: int, category_count: int, max_bins: int =
     )
 
 
-def assign_folds(train: DataFrame, folds: int = 3, seed: int = 42, col: str = "fold") -> DataFrame:
-    """A random fold 0..folds-1 per row, drawn with ``rand(seed)``."""
-    return train.withColumn(col, F.floor(F.rand(seed) * folds).cast("int"))
+def assign_folds(train: DataFrame, folds: int = 3, seed: int = 42, col: str = "fold", key=None) -> DataFrame:
+    """A random fold 0..folds-1 per row.
+
+    Drawn with ``rand(seed)``, or, given ``key`` columns, from a hash of the
+    key so that the folds do not depend on the data layout.
+    """
+    draw = uniform_draw(seed, "fold", *key) if key else F.rand(seed)
+    return train.withColumn(col, F.least(F.floor(draw * folds), F.lit(folds - 1)).cast("int"))
 
 
 @dataclass
@@ -83,13 +89,14 @@ def cross_validate_forest(
     folds: int = 3,
     seed: int = 42,
     parallelism: int = 2,
+    key=None,
 ) -> SearchResult:
     """Held-out AUC of every setting on every fold, computed from ``train`` alone."""
     spark = train.sparkSession
     shared_dir(spark)  # node-id caches checkpoint into the shared folder
     grid = grid or param_grid()
     start = time.perf_counter()
-    with_folds = assign_folds(train, folds, seed, "_fold").persist(StorageLevel.MEMORY_AND_DISK)
+    with_folds = assign_folds(train, folds, seed, "_fold", key).persist(StorageLevel.MEMORY_AND_DISK)
     held_out_scores = []
     cached = [with_folds]
     try:

@@ -48,3 +48,13 @@ def test_small_grid_search(spark, sf001):
     assert len(result.means) == 2
     assert result.best[:2] in [(5, 2), (10, 3)]
     assert 0.0 <= result.holdout_auc <= 1.0
+
+
+def test_keyed_folds_cover_every_row_once(spark, sf001):
+    rows = M.prepared_incidents(spark, sf001)
+    folded = TU.assign_folds(rows, 3, 42, "fold", key=["record_id"])
+    counts = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
+    assert set(counts) == {0, 1, 2} and sum(counts.values()) == rows.count()
+    again = TU.assign_folds(rows.repartition(5), 3, 42, "fold", key=["record_id"])
+    assert sorted(map(tuple, folded.select("record_id", "fold").collect())) == \
+        sorted(map(tuple, again.select("record_id", "fold").collect()))
