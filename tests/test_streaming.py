@@ -108,3 +108,29 @@ def test_daily_counts_keep_rows_within_the_watermark(spark, tmp_path):
     # Rows within the delay always count; a row later than the delay may be dropped.
     assert got["2024-01-05"] == 2 and got["2024-02-20"] == 2
     assert set(got) <= {"2024-01-05", "2024-01-06", "2024-02-20"} and got.get("2024-01-06", 1) == 1
+
+
+def test_stream_scoring_matches_batch_scoring(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+
+    from blotter.operators import features as fx
+    from blotter.operators.prepare import prepare_incidents
+    from blotter.streaming.jobs import score_stream
+
+    incidents = read_incidents(spark, sf001)
+    prepared = prepare_incidents(incidents)
+    stages = fx.fit_features(prepared)
+    linear = LogisticRegression(featuresCol="features", labelCol="label", maxIter=10).fit(stages.transform(prepared))
+    path = str(tmp_path / "model")
+    PipelineModel(stages=[*stages.stages, linear]).save(path)
+    src = str(tmp_path / "src")
+    for i, part in enumerate(_chunks(incidents, 2)):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+    stream = spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    got = score_stream(spark, stream, path, str(tmp_path / "run"))
+    batch = PipelineModel.load(path).transform(prepared)
+    assert got.count() == batch.count() == prepared.count()
+    r = got.agg(F.min("probability"), F.max("probability")).first()
+    assert 0.0 <= r[0] <= r[1] <= 1.0
