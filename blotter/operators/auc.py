@@ -145,9 +145,16 @@ def exact_auc(
     return _rank_sum_auc(_score_counts(df, group_cols, score_col, label_col), group_cols, out_col)
 
 
-def _bin_of(cuts: Column, score: Column) -> Column:
-    """Index of the first cut at or above ``score`` (cuts are ascending)."""
-    return F.size(F.filter(cuts, lambda c: c < score))
+# Cut points are searched in blocks of this size: first the blocks lying
+# wholly below the score, then the positions inside the next block.
+_BLOCK = 32
+
+
+def _bin_of(cuts: Column, block_ends: Column, score: Column) -> Column:
+    """Number of cuts below ``score`` (cuts ascending), in about 2 * sqrt(n) comparisons."""
+    full = F.size(F.filter(block_ends, lambda c: c < score))
+    block = F.slice(cuts, full * _BLOCK + 1, _BLOCK)
+    return full * _BLOCK + F.size(F.filter(block, lambda c: c < score))
 
 
 def binned_auc(
@@ -174,12 +181,13 @@ def binned_auc(
     cuts = counts.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx("_score", probs, accuracy)).alias("_cuts")
     )
+    cuts = cuts.withColumn("_ends", F.filter("_cuts", lambda c, i: (i + 1) % _BLOCK == 0))
     # One small row per group; Spark broadcasts it when its size allows.
     c, k = counts.alias("c"), cuts.alias("k")
     cond = [F.col(f"c.{g}").eqNullSafe(F.col(f"k.{g}")) for g in group_cols]
     binned = c.join(k, on=cond, how="inner").select(
         *(F.col(f"c.{g}").alias(g) for g in group_cols),
-        _bin_of(F.col("k._cuts"), F.col("c._score")).cast("double").alias("_score"),
+        _bin_of(F.col("k._cuts"), F.col("k._ends"), F.col("c._score")).cast("double").alias("_score"),
         F.col("c._pos").alias("_pos"),
         F.col("c._neg").alias("_neg"),
     )
