@@ -23,10 +23,12 @@ approximate quantiles, and the same rank sum runs on the bins.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,3 +195,8 @@ def binned_auc(
     )
     per_bin = binned.groupBy(*group_cols, "_score").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     return _rank_sum_auc(per_bin, group_cols, out_col)
+
+
+# Tasks run this module's per-partition functions without importing the
+# package, so executors need no copy of it on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

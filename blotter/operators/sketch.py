@@ -13,8 +13,11 @@ more than twice that error.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,3 +57,8 @@ def approx_top_values(df: DataFrame, key: str, k: int = 10, capacity: int = 2000
     """The ``k`` values with the largest approximate counts: key, approx_count."""
     order = [F.desc("approx_count"), F.asc_nulls_last(key)]
     return top_k(heavy_hitters(df, key, capacity), order, k).select(key, "approx_count")
+
+
+# Tasks run this module's per-partition functions without importing the
+# package, so executors need no copy of it on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
