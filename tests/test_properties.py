@@ -104,3 +104,31 @@ def test_revision_merge_equals_sequential_fold(spark, revs, copies):
     got = {tuple(r) for r in apply_revisions(base, feed).collect()}
     expected = _fold(base_rows, [(r[0], r[1], r[2], *r[3:]) for r in revs])
     assert got == expected
+
+
+update_texts = st.sampled_from(
+    ["01/02/2024 01:00:00 AM", "01/02/2024 01:00:00 PM", "12/31/2023 11:59:59 PM", "01/02/2024 12:00:00 PM", "junk"]
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(1, 4), update_texts, st.sampled_from([None, True, False])), max_size=20))
+def test_latest_version_keeps_the_latest_parsed_time(spark, rows):
+    import datetime as dt
+
+    from blotter.operators.versions import latest_version
+
+    def parsed(text):
+        try:
+            return dt.datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p")
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame(rows, "record_id int, updated_on string, arrest boolean")
+    got = {r.record_id: r for r in latest_version(df).collect()}
+    assert set(got) == {rid for rid, _, _ in rows}
+    for rid, row in got.items():
+        versions = [(t, a) for r, t, a in rows if r == rid]
+        best = max((parsed(t) is not None, parsed(t) or dt.datetime.min) for t, _ in versions)
+        chosen = (parsed(row.updated_on) is not None, parsed(row.updated_on) or dt.datetime.min)
+        assert chosen == best and (row.updated_on, row.arrest) in versions
