@@ -34,7 +34,7 @@ MAX_TOXIC, MAX_CLEAN = 5_000, 10_000
 #: Lexicon voters, at most, and what a term needs to become one; precision is for equally many texts of either label.
 MAX_TERMS = 400
 MIN_TOXIC_DOCS = 4
-MIN_PRECISION = 0.98
+MIN_PRECISION = 0.99
 PREFIXES = (4, 5, 6)
 PATTERNS = ("one_term", "two_terms", "three_terms", "shouting")
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>-_"
