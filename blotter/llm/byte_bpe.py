@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from blotter.llm.words import arrow_udf
 
 #: Chunks and pre-tokens whose ids a worker keeps, about 250 bytes each, and their greatest length.
-REMEMBERED = 1 << 20
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 100
 #: Ranks per word of the lower bitmap level, as a power of two.
 WORD_BITS = 8
@@ -124,18 +124,23 @@ class Codec:
             pair_rank[gone] = pair_rank[i] = None
             if end < size:
                 before[end] = i
-                changed = (before[i], end), (i, after[end])
-            else:
-                changed = ((before[i], end),)
-            for start, stop in changed:
-                if start >= 0:
-                    rank = pair_rank[start] = rank_of(piece[start:stop])
-                    if rank is None:
-                        continue
+                rank = pair_rank[i] = rank_of(piece[i : after[end]])
+                if rank is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], i)
+                    else:
+                        buckets[rank] = [i]
+                        word = rank >> WORD_BITS
+                        words[word] |= 1 << (rank & LOW_BITS)
+                        top |= 1 << word
+            i = before[i]
+            if i >= 0:
+                rank = pair_rank[i] = rank_of(piece[i:end])
+                if rank is not None:
                     if rank in buckets:
-                        heappush(buckets[rank], start)
+                        heappush(buckets[rank], i)
                     else:
-                        buckets[rank] = [start]
+                        buckets[rank] = [i]
                         word = rank >> WORD_BITS
                         words[word] |= 1 << (rank & LOW_BITS)
                         top |= 1 << word
@@ -149,14 +154,15 @@ class Codec:
         """Ids of a stretch of text as packed 32-bit integers."""
         out = []
         for piece in self.pattern.findall(text):
-            own = self.merged.get(piece)
+            remembered, name = (self.after_space, piece[1:]) if piece[0] == " " and len(piece) > 1 else (self.merged, piece)
+            own = remembered.get(name)
             if own is None:
                 encoded = piece.encode()
                 whole = self.ranks.get(encoded)
                 ids = self.merge(encoded) if whole is None else [whole]
                 own = array("i", ids).tobytes()
                 if len(piece) <= LONGEST_REMEMBERED:
-                    self.merged[piece] = own
+                    remembered[name] = own
             out.append(own)
         return b"".join(out)
 
