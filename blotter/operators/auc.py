@@ -17,7 +17,7 @@ tiny table with one row per (group, task), so no step holds more than one
 task's share of the data.
 
 The binned area follows the evaluator default of reducing the curve to at
-most ``num_bins`` points: distinct scores are cut into equal-count bins by
+most ``num_bins`` points: rows are cut into equal-count bins by
 approximate quantiles, and the same rank sum runs on the bins.
 """
 
@@ -34,14 +34,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _scored(df: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:
+    """Groups, score and label of the rows that count."""
+    rows = df.select(*group_cols, F.col(score_col).cast("double").alias("_score"), F.col(label_col).cast("double").alias("_label"))
+    return rows.filter(F.col("_score").isNotNull() & ~F.isnan("_score") & F.col("_label").isin(0.0, 1.0))
+
+
 def _score_counts(df: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:
     """One row per (group, distinct score) with positive and negative counts."""
-    label = F.col(label_col).cast("double")
-    score = F.col(score_col).cast("double")
-    valid = df.filter(score.isNotNull() & ~F.isnan(score) & label.isin(0.0, 1.0))
-    return valid.groupBy(*group_cols, score.alias("_score")).agg(
-        F.count_if(label == 1.0).alias("_pos"),
-        F.count_if(label == 0.0).alias("_neg"),
+    return _scored(df, group_cols, score_col, label_col).groupBy(*group_cols, "_score").agg(
+        F.count_if(F.col("_label") == 1.0).alias("_pos"),
+        F.count_if(F.col("_label") == 0.0).alias("_neg"),
     )
 
 
@@ -127,9 +130,9 @@ def _rank_sum_auc(counts: DataFrame, group_cols: Sequence[str], out_col: str) ->
     totals = per_task.groupBy(*group_cols).agg(
         F.sum("_pos").alias("_P"),
         F.sum("_neg").alias("_N"),
-        F.sum(F.col("_u") + F.col("_pos") * F.col("_neg_before")).alias("_U"),
+        F.sum(F.col("_u") + F.col("_pos").cast("double") * F.col("_neg_before")).alias("_U"),
     )
-    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_U") / (F.col("_P") * F.col("_N")))
+    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_U") / (F.col("_P").cast("double") * F.col("_N")))
     return totals.select(*group_cols, auc.cast("double").alias(out_col))
 
 
@@ -170,9 +173,10 @@ def binned_auc(
 ) -> DataFrame:
     """ROC area per group with the curve reduced to at most ``num_bins`` points.
 
-    Distinct scores are cut into about equal-count bins at approximate
-    quantiles (one bounded sketch per group); each bin counts as one score
-    level, so positive-negative pairs inside a bin count one half.
+    Rows are cut into about equal-count bins at approximate quantiles (one
+    bounded sketch per group), so a score that many rows share gets a bin of its
+    own; each bin counts as one score level, so positive-negative pairs inside a
+    bin count one half.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -180,7 +184,7 @@ def binned_auc(
         return binned_auc(keyed, ["_all"], score_col, label_col, out_col, num_bins, accuracy).drop("_all")
     counts = _score_counts(df, group_cols, score_col, label_col)
     probs = [i / num_bins for i in range(1, num_bins)]
-    cuts = counts.groupBy(*group_cols).agg(
+    cuts = _scored(df, group_cols, score_col, label_col).groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx("_score", probs, accuracy)).alias("_cuts")
     )
     cuts = cuts.withColumn("_ends", F.filter("_cuts", lambda c, i: (i + 1) % _BLOCK == 0))

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.draws import uniform_draw
 
+# A hash that tells stored rows apart, whatever the session's partitioning.
+ROW_KEY = "_row_key"
+
 # Model inputs in vector order, and the raw columns the two indices encode.
 FEATURE_NAMES = ("district", "category_index", "hour", "domestic_index")
 INDEXED = (("primary_type", "category_index"), ("domestic_str", "domestic_index"))
@@ -81,14 +84,12 @@ def random_split(
 ) -> DataFrame:
     """Flag each row for training with probability ``train_weight``.
 
-    Without ``key`` the draw is ``rand(seed)``, which depends on the seed, the
-    task and the row's position in it: over a table read from storage the
-    same input and read layout give the same assignment on every run,
-    including a task re-run after an executor is lost, and repeated rows draw
-    independently. With ``key`` the draw is a hash of the key columns, so the
-    assignment survives any change of layout and rows sharing a key land
-    together.
+    The draw is a hash of the seed and the ``key`` columns, or of ``ROW_KEY``
+    where the rows carry one, so it doesn't depend on how the input is split
+    into tasks; repeated rows have row keys of their own and draw separately.
+    Rows without either draw ``rand(seed)``, which depends on the task.
     """
+    key = key or ([ROW_KEY] if ROW_KEY in df.columns else None)
     draw = uniform_draw(seed, "split", *key) if key else F.rand(seed)
     return df.withColumn(flag_col, draw < F.lit(train_weight))
 

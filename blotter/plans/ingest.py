@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.prepare import prepare_incidents
 from blotter.plans.records import write_table
 from blotter.sources.export import parse_export_lines, quarantined, valid_rows
 from blotter.sources.incidents import load_incidents as load_prepared
@@ -38,5 +39,10 @@ def export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
+def load_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready rows of the export files; broken lines go to the run's quarantine table."""
+    return prepare_incidents(export_ingest(spark, tables_dir))
+
+
 def load_incidents(spark: SparkSession, tables_dir: str, fallback: bool = False) -> DataFrame:
     return load_prepared(spark, table_path(tables_dir, "incident_reports"), fallback=fallback)

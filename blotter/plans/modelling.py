@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from blotter.operators import features as fx
 from blotter.operators.auc import exact_auc
 from blotter.operators.metrics import classification_metrics, confusion_matrix
-from blotter.operators.prepare import prepare_incidents
+from blotter.operators.prepare import PREPARED_COLUMNS, prepare_incidents
 from blotter.storage import run_dir, shared_dir
 from blotter.tables import read_incidents
 
@@ -99,15 +99,19 @@ class EncodedSplit:
         self.test.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core before iterative fitting.
+# Partitions that models are fitted on; raise it with the data, about 1 million rows each.
+FIT_PARTITIONS = 8
 
-    Large inputs already have more partitions than cores and pass through.
+
+def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal rows over a stated number of partitions before iterative fitting.
+
+    Tree learners draw their samples by partition and place, so rows with a key are
+    dealt and ordered by it: the same rows then fit the same model on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if fx.ROW_KEY in df.columns:
+        return df.repartition(partitions, fx.ROW_KEY).sortWithinPartitions(fx.ROW_KEY)
+    return df.repartition(partitions)
 
 
 def encode_split(prepared: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> EncodedSplit:
@@ -126,7 +130,9 @@ def encode_split(prepared: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> Enc
 
 
 def prepared_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_incidents(read_incidents(spark, tables_dir))
+    """Model-ready rows, each with a key made of its file and its place in it."""
+    incidents = read_incidents(spark, tables_dir).withColumn(fx.ROW_KEY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return prepare_incidents(incidents, keep=(*PREPARED_COLUMNS, fx.ROW_KEY))
 
 
 @dataclass
@@ -365,4 +371,9 @@ def compare_classifiers(spark: SparkSession, prepared: DataFrame, specs: list[Mo
 
 
 def arrest_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare_classifiers(spark, prepared_incidents(spark, tables_dir)).comparison
+    """The comparison table; the forest's importances are stored beside it as ``feature_importances``."""
+    result = compare_classifiers(spark, prepared_incidents(spark, tables_dir))
+    path = os.path.join(run_dir(spark, "model_comparison"), "feature_importances")
+    result.importances.write.parquet(path)
+    log.info("feature importances: %s", path)
+    return result.comparison

@@ -60,9 +60,10 @@ def forest(num_trees: int, max_depth: int, category_count: int, max_bins: int =
 def assign_folds(train: DataFrame, folds: int = 3, seed: int = 42, col: str = "fold", key=None) -> DataFrame:
     """A random fold 0..folds-1 per row.
 
-    Drawn with ``rand(seed)``, or, given ``key`` columns, from a hash of the
-    key so that the folds do not depend on the data layout.
+    Drawn from a hash of the ``key`` columns, or of the row key where the rows
+    carry one, so that folds don't depend on the data layout; else ``rand(seed)``.
     """
+    key = key or ([fx.ROW_KEY] if fx.ROW_KEY in train.columns else None)
     draw = uniform_draw(seed, "fold", *key) if key else F.rand(seed)
     return train.withColumn(col, F.least(F.floor(draw * folds), F.lit(folds - 1)).cast("int"))
 
@@ -152,19 +153,12 @@ class TuningResult:
     scored_rows: int
 
 
-_RESULTS: dict = {}
-
-
 def tune_forest(spark: SparkSession, prepared: DataFrame, grid=None, folds: int = 3, seed: int = 42,
-                parallelism: int = 2, key=None) -> TuningResult:
+                parallelism: int = 2) -> TuningResult:
     """Search on train, refit the best setting on all train rows, score the test set.
 
-    ``key`` names the input; results for the same key are kept for the life
-    of the session so the reports of one search do not repeat it.
+    Callers who want several reports of one search keep the result.
     """
-    memo = (spark.sparkContext.applicationId, key, tuple(grid or ()), folds, seed) if key is not None else None
-    if memo is not None and memo in _RESULTS:
-        return _RESULTS[memo]
     train, test = fx.train_test_split(prepared, (0.8, 0.2), seed, persist=True)
     try:
         search = cross_validate_forest(train, grid, folds, seed, parallelism)
@@ -184,21 +178,20 @@ def tune_forest(spark: SparkSession, prepared: DataFrame, grid=None, folds: int
             scored_rows = scored.count()
         finally:
             scored.unpersist()
-        result = TuningResult(search, means, best, auc_row["auc"] if auc_row else None, scored_rows)
+        return TuningResult(search, means, best, auc_row["auc"] if auc_row else None, scored_rows)
     finally:
         train.unpersist()
         test.unpersist()
-    if memo is not None:
-        _RESULTS[memo] = result
-    return result
 
 
 def _tuned(spark: SparkSession, tables_dir: str) -> TuningResult:
-    return tune_forest(spark, prepared_incidents(spark, tables_dir), key=("tables", tables_dir))
+    return tune_forest(spark, prepared_incidents(spark, tables_dir))
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tuned(spark, tables_dir).search.fold_scores
+    """Held-out AUC of every setting and fold, from the training rows alone."""
+    train, test = fx.train_test_split(prepared_incidents(spark, tables_dir), (0.8, 0.2), persist=False)
+    return cross_validate_forest(train).fold_scores
 
 
 CV_SCHEMA = T.StructType(
@@ -211,11 +204,11 @@ CV_SCHEMA = T.StructType(
 
 
 def cv_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame(_tuned(spark, tables_dir).means, CV_SCHEMA)
+    return mean_scores(cross_validate(spark, tables_dir))
 
 
 def best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame([_tuned(spark, tables_dir).best], CV_SCHEMA)
+    return best_setting(cv_results(spark, tables_dir))
 
 
 HOLDOUT_SCHEMA = T.StructType(

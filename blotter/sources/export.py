@@ -27,12 +27,8 @@ EXPORT_HEADER = (
     "Latitude,Longitude,Location"
 )
 
-# A comma that has an even number of quotes after it lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PLAIN_FIELD = r'^[^"]*$'
-_QUOTED_FIELD = r'^"(?:[^"]++|"")*+"$'
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INT_FIELDS = ("beat", "district", "ward", "community_area", "year")
 _NUMBER_FIELDS = ("x_coordinate", "y_coordinate", "latitude", "longitude")
@@ -47,10 +43,21 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_cr, "^\\x{FEFF}", "")
 
 
+def _fields(text: Column) -> Column:
+    """The line cut at commas outside quotes, in time linear in its length.
+
+    Between the line's quotes, every second stretch lies outside quotes; there,
+    commas become line feeds, which a line can't hold otherwise.
+    """
+    marked = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part))
+    return F.split(F.array_join(marked, '"'), "\n", -1)
+
+
 def _unquote(field: Column) -> Column:
-    """Text of one field: quotes removed and doubled quotes undone; empty is null."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    text = F.when(field.rlike(_QUOTED_FIELD), inner).otherwise(field)
+    """Text of one field: outer quotes removed and doubled quotes undone; empty is null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(quoted, inner).otherwise(field)
     return F.when(text != "", text)
 
 
@@ -65,7 +72,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     names = [f.name for f in INCIDENT_SCHEMA.fields]
     text = clean_line(F.col("line"))
     split = lines.select(
-        "file_name", "line_no", "line", text.alias("_text"), F.split(text, _SPLIT_OUTSIDE_QUOTES, -1).alias("_raw")
+        "file_name", "line_no", "line", text.alias("_text"), _fields(text).alias("_raw")
     )
     fields = split.select(
         "file_name",
@@ -73,13 +80,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "line",
         "_text",
         F.size("_raw").alias("_n"),
-        F.exists("_raw", lambda f: ~(f.rlike(_PLAIN_FIELD) | f.rlike(_QUOTED_FIELD))).alias("_bad_quote"),
         F.transform("_raw", _unquote).alias("_vals"),
     )
     values = {n: F.try_element_at(F.col("_vals"), F.lit(i + 1)) for i, n in enumerate(names)}
 
     reason = F.when(F.col("_n") != len(names), F.concat(F.lit("field_count:"), F.col("_n").cast("string")))
-    reason = reason.when(F.col("_bad_quote"), F.lit("bad_quoting"))
     rid = values["record_id"]
     reason = reason.when(rid.isNull() | ~rid.rlike(_INTEGER) | rid.try_cast("bigint").isNull(), F.lit("bad_id"))
     for n in _FLAG_FIELDS:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.prepare import PREPARED_COLUMNS, prepare_incidents
+from blotter.sources.export import parse_export_lines, valid_rows
 from blotter.sources.synthetic import synthetic_incidents
 from blotter.storage import path_exists
 from blotter.tables import INCIDENT_SCHEMA
@@ -41,3 +43,17 @@ def load_incidents(
         synthetic = synthetic_incidents(spark, n_synthetic, seed).withColumnRenamed("incident_id", "record_id")
         return synthetic.select(*PREPARED_COLUMNS)
     return prepare_incidents(spark.read.schema(INCIDENT_SCHEMA).parquet(source))
+
+
+def load_csv_incidents(spark: SparkSession, path: str) -> DataFrame:
+    """Prepared incident rows from headed CSV export files (a file, folder or pattern-free path).
+
+    Headings map to the incident columns as in the export ingest, and lines that
+    break the schema are left out; ``plans.ingest.ingest_export`` also stores those.
+    """
+    if not path_exists(spark, path):
+        raise SourceMissing(f"incident source not found: {path}")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    )
+    return prepare_incidents(valid_rows(parse_export_lines(lines)))

@@ -60,27 +60,28 @@ def daily_counts(incidents: DataFrame, delay: str = "30 days") -> DataFrame:
     return counted.select(day.alias("day"), "count")
 
 
-def _run_keyed(spark: SparkSession, stream: DataFrame, keys, job: str) -> DataFrame:
-    root = run_dir(spark, job)
+def _run_keyed(spark: SparkSession, stream: DataFrame, keys, job: str, out_dir: str | None) -> DataFrame:
+    """Run over all that has arrived; a later run with the same ``out_dir`` goes on from there."""
+    root = out_dir or run_dir(spark, job)
     out = os.path.join(root, "table")
     writer = stream.writeStream.outputMode("update").foreachBatch(keyed_log(out))
     run_available(writer, os.path.join(root, "checkpoint"))
     return compact(spark, read_latest(spark, out, keys), os.path.join(root, "current"))
 
 
-def streaming_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_type_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     stream = running_type_counts(stream_table(spark, tables_dir, "incident_reports"))
-    return _run_keyed(spark, stream, ["primary_type"], "stream_type_counts")
+    return _run_keyed(spark, stream, ["primary_type"], "stream_type_counts", out_dir)
 
 
-def streaming_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_rate_by_type(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     stream = running_type_rates(stream_table(spark, tables_dir, "incident_reports"))
-    return _run_keyed(spark, stream, ["primary_type"], "stream_rate_by_type")
+    return _run_keyed(spark, stream, ["primary_type"], "stream_rate_by_type", out_dir)
 
 
-def streaming_daily_counts(spark: SparkSession, tables_dir: str, delay: str = "30 days") -> DataFrame:
+def streaming_daily_counts(spark: SparkSession, tables_dir: str, delay: str = "30 days", out_dir: str | None = None) -> DataFrame:
     stream = daily_counts(stream_table(spark, tables_dir, "incident_reports"), delay)
-    return _run_keyed(spark, stream, ["day"], "stream_daily_counts")
+    return _run_keyed(spark, stream, ["day"], "stream_daily_counts", out_dir)
 
 
 def upsert_revisions(spark: SparkSession, base: DataFrame, revisions: DataFrame, root: str) -> DataFrame:
@@ -94,7 +95,8 @@ def upsert_revisions(spark: SparkSession, base: DataFrame, revisions: DataFrame,
     dropped by the inner join with the base.
     """
     base_path = os.path.join(root, "base")
-    base.write.parquet(base_path)
+    if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
+        base.write.mode("overwrite").parquet(base_path)
     stored_base = spark.read.schema(base.schema).parquet(base_path)
     log_path = os.path.join(root, "merged")
     effects = revision_effects(revisions)
@@ -124,10 +126,10 @@ def current_rows(spark: SparkSession, base: DataFrame, log_path: str) -> DataFra
     return untouched.unionByName(revised)
 
 
-def streaming_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_revision_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     base = latest_version(read_incidents(spark, tables_dir))
     revisions = stream_table(spark, tables_dir, "report_revisions")
-    return upsert_revisions(spark, base, revisions, run_dir(spark, "stream_revision_upsert"))
+    return upsert_revisions(spark, base, revisions, out_dir or run_dir(spark, "stream_revision_upsert"))
 
 
 def ingest_export_stream(spark: SparkSession, lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,13 @@ latest row per key across batches (``read_latest``); a periodic compaction
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.storage import is_file
 from blotter.tables import SCHEMAS, table_path
 
 BATCH_COL = "_batch"
@@ -31,9 +33,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if not os.path.isfile(path):
+    if not is_file(spark, path):
         return reader.parquet(path)
-    folder = os.path.dirname(os.path.abspath(path))
+    folder = os.path.dirname(path) or "."
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
@@ -61,10 +63,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
 
 
 def compact(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
-    """Write the current rows as one snapshot at ``path`` and return it read back.
+    """Write the current rows as a new snapshot under ``path`` and return it read back.
 
     Readers then scan one snapshot instead of every batch folder of the log.
     """
+    path = os.path.join(path, uuid.uuid4().hex)
     current.write.parquet(path)
     return spark.read.schema(current.schema).parquet(path)
 

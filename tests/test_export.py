@@ -1,6 +1,9 @@
 import csv
 
+from blotter.operators.prepare import prepare_incidents
+from blotter.plans.ingest import ingest_export
 from blotter.sources.export import EXPORT_HEADER, ingest_lines
+from blotter.sources.incidents import load_csv_incidents
 
 # Made-up export lines for the test, including broken ones.
 GOOD = (
@@ -60,3 +63,24 @@ def test_ingest_matches_csv_module(spark):
     assert sorted(reasons) == [7, 8, 9, 10, 11]
     assert reasons[8] == "bad_flag:arrest" and reasons[9] == "bad_integer:district"
     assert reasons[11] == "bad_id" and reasons[10] == "bad_number:latitude"
+
+
+def test_unusual_text_stays_whole(spark):
+    places = ["A\u0085B\u2028C", 'THE "OLD" MILL', "x" * 50_000, '"' * 2_500]
+    lines = [GOOD.replace('"SCHOOL, PUBLIC, BUILDING"', '"' + places[0] + '"')]
+    lines += [GOOD.replace('"SCHOOL, PUBLIC, BUILDING"', places[1])]
+    lines += [GOOD.replace('"SCHOOL, PUBLIC, BUILDING"', '"' + place.replace('"', '""') + '"') for place in places[2:]]
+    df = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    good, bad = ingest_lines(df)
+    assert [row.location_description for row in good.orderBy("line_no").collect()] == places
+    assert bad.count() == 0
+
+
+def test_csv_files_and_stored_tables(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join(LINES), encoding="utf-8")
+    lines = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(LINES)], "file_name string, line_no int, line string")
+    good, bad = ingest_export(lines, str(tmp_path / "tables"))
+    assert (good.count(), bad.count()) == (4, 5)
+    wanted = sorted(map(str, prepare_incidents(good).collect()))
+    assert sorted(map(str, load_csv_incidents(spark, str(tmp_path / "export.csv")).collect())) == wanted
+    assert len(wanted) == 3

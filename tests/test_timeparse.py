@@ -57,3 +57,9 @@ def test_month(spark):
     df = spark.createDataFrame([("03/31/2021 11:00:00 PM",), ("bad",)], "t string")
     got = sorted(df.select(month_of("t").alias("m")).collect(), key=lambda r: (r.m is None, r.m))
     assert got[0].m == dt.date(2021, 3, 1) and got[1].m is None
+
+
+def test_line_break_after_the_text_is_malformed(spark):
+    rows = [("01/05/2020 12:30:00 PM",), ("01/05/2020 12:30:00 PM\n",), ("01/05/2020 12:30:00 PM\r",)]
+    parsed = spark.createDataFrame(rows, "t string").select(parse_incident_time("t").alias("ts")).collect()
+    assert [row.ts is None for row in parsed] == [False, True, True]
