@@ -94,7 +94,8 @@ def document_target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like the documents labelled good."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     good = table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    texts = docs.join(good, "doc_id", "left").select(utf8("text").alias("text"), F.coalesce("good", F.lit(False)).alias("target"))
+    # Labels grow with the documents, so they are merged by id at every size rather than sent to every task.
+    texts = docs.join(good.hint("merge"), "doc_id", "left").select(utf8("text").alias("text"), F.coalesce("good", F.lit(False)).alias("target"))
     return cross_entropy.cross_entropy_difference(docs, cross_entropy.count_models(texts)).select("doc_id", "lm.*")
 
 
