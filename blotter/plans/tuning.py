@@ -194,15 +194,6 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_validate_forest(train).fold_scores
 
 
-CV_SCHEMA = T.StructType(
-    [
-        T.StructField("num_trees", T.IntegerType()),
-        T.StructField("max_depth", T.IntegerType()),
-        T.StructField("mean_auc", T.DoubleType()),
-    ]
-)
-
-
 def cv_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_scores(cross_validate(spark, tables_dir))
 

@@ -2,9 +2,10 @@
 
 import random
 
-
 from blotter.operators.auc import _rank_sum_auc, binned_auc, exact_auc
 from blotter.plans.encoding import train_test_split
+from blotter.plans.modelling import prepared_incidents
+from blotter.plans.tuning import tune_forest
 from blotter.streaming.jobs import streaming_revision_upsert, streaming_type_counts
 
 
@@ -21,6 +22,12 @@ def test_split_survives_other_file_splits(spark, sf01):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_search_sees_a_changed_table(spark, sf001):
+    prepared = prepared_incidents(spark, sf001)
+    first, changed = (tune_forest(spark, rows, grid=[(2, 2)], folds=2) for rows in (prepared, prepared.where("hour < 12")))
+    assert 0 < changed.scored_rows < first.scored_rows
+
+
 def test_area_with_billions_of_rows(spark):
     n = 4_000_000_000
     counts = spark.createDataFrame([("m", 0.2, 0, n), ("m", 0.8, n, 0)], "model string, _score double, _pos long, _neg long")
