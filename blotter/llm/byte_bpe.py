@@ -4,15 +4,16 @@
 bytes; both give what the usual encoders of such rank files give, without
 special tokens.
 
-A pre-token's bytes form a linked list. Every adjacent pair whose joined bytes
+The bytes of pre-tokens form a linked list. Every adjacent pair whose joined bytes
 are a token waits in the bucket of that token's rank. A two-level bitmap marks
-the buckets in use, so finding the lowest set bit twice gives the next rank; the
-leftmost position of its bucket merges. Entries whose pair has changed since
-are skipped when they surface. A merge costs the same however long the
+the buckets in use, so finding the lowest set bit twice gives the next rank, and
+all positions of its bucket merge. Entries whose pair has changed since are
+skipped when they surface. Pre-tokens don't touch each other, so one queue serves
+all new ones of many texts at once. A merge costs the same however long a
 pre-token is, so a megabyte without a space takes seconds, not hours.
 
-Texts repeat most of their words, so each Python worker remembers the ids of up
-to ``REMEMBERED`` space-separated chunks and starts afresh when that is full.
+Texts repeat most of their words, so each Python worker remembers the ids of about
+``REMEMBERED`` stretches between single spaces and starts afresh beyond that.
 
 Null and empty texts have no tokens; null ids decode to no bytes.
 """
@@ -23,9 +24,7 @@ import base64
 import re
 import sys
 import unicodedata
-from array import array
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +34,12 @@ from pyspark.sql import functions as F
 from blotter.llm.words import arrow_udf
 
 #: Chunks and pre-tokens whose ids a worker keeps, about 250 bytes each, and their greatest length.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 LONGEST_REMEMBERED = 100
+#: Characters encoded at once in a task; a longer text is encoded alone.
+GROUP_CHARS = 12_000_000
+#: A single space between two other characters always starts a pre-token.
+STRETCHES = re.compile(r"(?<=\S)(?= \S)")
 #: Ranks per word of the lower bitmap level, as a power of two.
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
@@ -67,6 +70,42 @@ def split_pattern() -> re.Pattern:
     )
 
 
+class RankQueue:
+    """Positions waiting by merge rank, lowest rank first.
+
+    ``buckets`` holds the positions of each rank, ``words`` a bit for each bucket in
+    use and ``top`` a bit for each word that isn't zero.
+    """
+
+    def __init__(self, n_ranks: int):
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.words = [0] * ((n_ranks >> WORD_BITS) + 1)
+        self.top = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = ranks.argsort(kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        edges = np.flatnonzero(np.diff(ranks, prepend=-1, append=-1))
+        for rank, start, end in zip(ranks[edges[:-1]].tolist(), edges.tolist(), edges[1:].tolist(), strict=False):
+            bucket = self.buckets.get(rank)
+            if bucket is None:
+                self.buckets[rank] = [positions[start:end]]
+                self.words[rank >> WORD_BITS] |= 1 << (rank & LOW_BITS)
+                self.top |= 1 << (rank >> WORD_BITS)
+            else:
+                bucket.append(positions[start:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank in use and its positions from left to right."""
+        word = (self.top & -self.top).bit_length() - 1
+        bits = self.words[word]
+        rank = (word << WORD_BITS) + (bits & -bits).bit_length() - 1
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.top &= self.top - 1
+        return rank, np.sort(np.concatenate(self.buckets.pop(rank)))
+
+
 class Codec:
     """One vocabulary in one Python worker."""
 
@@ -75,148 +114,125 @@ class Codec:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = split_pattern()
-        self.buckets: dict[int, list[int]] = {}
-        self.words = [0] * ((max(self.tokens) >> WORD_BITS) + 1)
+        self.none = max(self.tokens) + 1
+        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        joins = {}
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    joins[left * (self.none + 1) + right] = rank
+        # The last key is larger than any pair's, so that every search ends at a key.
+        self.pairs = np.array([*sorted(joins), (self.none + 1) ** 2])
+        self.joined = np.array([*(joins[pair] for pair in self.pairs[:-1].tolist()), self.none])
+        left, right = np.divmod(self.pairs[:-1], self.none + 1)
+        #: Tokens that can join a neighbour at a lower rank than their own.
+        self.early = {int(token) for side in (left, right) for token in side[self.joined[:-1] < side]}
         self.merged: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _join_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of tokens makes, ``none`` if there is no such token."""
+        wanted = left * (self.none + 1) + right
+        at = self.pairs.searchsorted(wanted)
+        return np.where(self.pairs[at] == wanted, self.joined[at], self.none)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token.
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of pre-tokens, each as packed 32-bit integers.
 
-        The queue is written out in place, since a call per push and pop would
-        take most of the time: ``buckets`` holds the waiting positions of each
-        rank, ``words`` a bit for each bucket in use and ``top`` a bit for each
-        word that isn't zero.
+        The pre-tokens lie one after another in a single linked list, with a
+        position that joins nothing before, between and after them.
         """
-        rank_of, buckets, words, top = self.ranks.get, self.buckets, self.words, 0
-        size = len(piece)
-        after = list(range(1, size + 2))
-        before = list(range(-1, size))
-        pair_rank = [rank_of(piece[i : i + 2]) for i in range(size - 1)]
-        pair_rank.append(None)
-        for i, rank in enumerate(pair_rank):
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    buckets[rank] = [i]
-                    word = rank >> WORD_BITS
-                    words[word] |= 1 << (rank & LOW_BITS)
-                    top |= 1 << word
-        while top:
-            word = (top & -top).bit_length() - 1
-            bits = words[word]
-            lowest = bits & -bits
-            rank = (word << WORD_BITS) + lowest.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) > 1:
-                i = heappop(bucket)
-            else:
-                i = bucket[0]
-                del buckets[rank]
-                words[word] = bits = bits ^ lowest
-                if not bits:
-                    top ^= 1 << word
-            if pair_rank[i] != rank:
+        none = self.none
+        borders = np.cumsum([0] + [len(piece) + 1 for piece in pieces])
+        ids = self.byte_ids[np.frombuffer(b"\0".join([b"", *pieces, b""]), np.uint8)]
+        ids[borders] = none
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        rank_at = np.append(self._join_ranks(ids[:-1], ids[1:]), none)
+        queue = RankQueue(none)
+        waiting = np.flatnonzero(rank_at < none)
+        queue.push(rank_at[waiting], waiting)
+        while queue.top:
+            rank, at = queue.pop()
+            at = at[rank_at[at] == rank]
+            if len(at) > 1:
+                at = self._independent(rank, at, after, borders, queue)
+            elif not len(at):
                 continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            pair_rank[gone] = pair_rank[i] = None
-            if end < size:
-                before[end] = i
-                rank = pair_rank[i] = rank_of(piece[i : after[end]])
-                if rank is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], i)
-                    else:
-                        buckets[rank] = [i]
-                        word = rank >> WORD_BITS
-                        words[word] |= 1 << (rank & LOW_BITS)
-                        top |= 1 << word
-            i = before[i]
-            if i >= 0:
-                rank = pair_rank[i] = rank_of(piece[i:end])
-                if rank is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], i)
-                    else:
-                        buckets[rank] = [i]
-                        word = rank >> WORD_BITS
-                        words[word] |= 1 << (rank & LOW_BITS)
-                        top |= 1 << word
-        ids, i = [], 0
-        while i < size:
-            ids.append(self.ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
-
-    def pieces(self, text: str) -> bytes:
-        """Ids of a stretch of text as packed 32-bit integers."""
-        out = []
-        for piece in self.pattern.findall(text):
-            remembered, name = (self.after_space, piece[1:]) if piece[0] == " " and len(piece) > 1 else (self.merged, piece)
-            own = remembered.get(name)
-            if own is None:
-                encoded = piece.encode()
-                whole = self.ranks.get(encoded)
-                ids = self.merge(encoded) if whole is None else [whole]
-                own = array("i", ids).tobytes()
-                if len(piece) <= LONGEST_REMEMBERED:
-                    remembered[name] = own
-            out.append(own)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as packed 32-bit integers.
-
-        A single space between two other characters always starts a pre-token,
-        so the chunks between such spaces can be encoded, and remembered, one by
-        one. Chunks that touch further white space are joined again first.
-        """
-        known = self.after_space
-        if len(known) + len(self.merged) > REMEMBERED:
-            known.clear()
+            gone = after[at]
+            end = after[gone]
+            ids[at], ids[gone] = rank, none
+            after[at], before[end] = end, at
+            rank_at[at], rank_at[gone] = -1, none
+            left = before[at]
+            changed = np.concatenate([at, left[rank_at[left] >= 0]])
+            ranks = rank_at[changed] = self._join_ranks(ids[changed], ids[after[changed]])
+            found = ranks < none
+            queue.push(ranks[found], changed[found])
+        alive = ids < none
+        ends = (4 * np.cumsum(alive)[borders]).tolist()
+        packed = ids[alive].astype(np.int32).tobytes()
+        return [packed[start:end] for start, end in zip(ends, ends[1:], strict=False)]
+
+    def _independent(self, rank: int, at: np.ndarray, after: np.ndarray, borders: np.ndarray, queue: RankQueue) -> np.ndarray:
+        """Those of a rank's positions that can merge at once, as if one by one from the left."""
+        if rank in self.early:
+            # The merged token may join its neighbour before the next position's turn: one for each pre-token.
+            owner = borders.searchsorted(at)
+            first = np.append(True, owner[1:] != owner[:-1])
+            later = at[~first]
+            queue.push(np.full(len(later), rank), later)
+            return at[first]
+        overlaps = np.append(False, after[at[:-1]] == at[1:])
+        if not overlaps.any():
+            return at
+        number = np.arange(len(at))
+        start = np.maximum.accumulate(np.where(overlaps, 0, number))
+        return at[(number - start) % 2 == 0]
+
+    def _learn(self, stretches: set[str]) -> None:
+        """Encode stretches of text that aren't known yet."""
+        cut = {stretch: self.pattern.findall(stretch) for stretch in stretches}
+        pieces = list(set().union(*cut.values()).difference(self.merged))
+        encoded = [piece.encode() for piece in pieces]
+        whole = [self.ranks.get(piece) for piece in encoded]
+        merged = iter(self.merge([piece for piece, rank in zip(encoded, whole, strict=True) if rank is None]))
+        for piece, rank in zip(pieces, whole, strict=True):
+            self.merged[piece] = next(merged) if rank is None else rank.to_bytes(4, sys.byteorder)
+        for stretch, own in cut.items():
+            self.known[stretch] = b"".join(map(self.merged.__getitem__, own))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, each as packed 32-bit integers."""
+        stretches = [STRETCHES.split(text) for text in texts]
+        new = set().union(*stretches).difference(self.known)
+        if new:
+            self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, own)) for own in stretches]
+        if len(self.known) + len(self.merged) > REMEMBERED:
+            self.known.clear()
             self.merged.clear()
-        first, *rest = text.split(" ")
-        new = {first}.union(chunk for chunk in rest if chunk not in known)
-        if any(not chunk or chunk[0].isspace() or chunk[-1].isspace() for chunk in new):
-            return self._encode_spaced(text)
-        out = [self.pieces(first)]
-        for chunk in rest:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self.pieces(" " + chunk)
-                if len(chunk) <= LONGEST_REMEMBERED:
-                    known[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _encode_spaced(self, text: str) -> bytes:
-        known, out, held = self.after_space, [], None
-        for i, chunk in enumerate(text.split(" ")):
-            start = chunk if i == 0 else " " + chunk
-            open_left = not chunk or chunk[0].isspace()
-            open_right = not chunk or chunk[-1].isspace()
-            if held is not None and not (open_left or held[-1:].isspace()):
-                out.append(self.pieces(held))
-                held = None
-            if held is not None:
-                held += start
-            elif i and not open_left and not open_right:
-                ids = known.get(chunk)
-                if ids is None:
-                    ids = self.pieces(start)
-                out.append(ids)
-            else:
-                held = start
-        if held:
-            out.append(self.pieces(held))
-        return b"".join(out)
+        for memory in (self.known, self.merged):
+            for long in [stretch for stretch in new if len(stretch) > LONGEST_REMEMBERED]:
+                memory.pop(long, None)
+        return out
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _groups(texts: pa.Array):
+    """The texts in order, in lists of about ``GROUP_CHARS`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 @lru_cache(maxsize=2)
 def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
@@ -228,12 +244,13 @@ def encode(text: Column, vocabulary: bytes) -> Column:
     @arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         own = codec(vocabulary)
-        packed = [own.encode(value) if value else b"" for value in texts.to_pylist()]
+        packed = [ids for group in _groups(texts) for ids in own.encode(group)]
         ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
         values = np.frombuffer(b"".join(packed), dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
-    return ids_of(text)
+    # Unless marked so, a plan that also decodes the ids would encode every text again for that.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:

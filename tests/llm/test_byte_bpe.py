@@ -1,7 +1,9 @@
 """Encoding equals the tokenizer library's on odd and random texts; decoding gives the text back."""
 
+import base64
 import random
 
+import tiktoken
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe
@@ -14,17 +16,29 @@ def test_ids_equal_the_library_and_decode_to_the_text(odd_docs, vocabulary, toke
         assert row.back == (row.text or "")
 
 
+def ids_of(texts, vocabulary):
+    return [memoryview(ids).cast("i").tolist() for ids in byte_bpe.codec(vocabulary).encode(texts)]
+
+
 def test_random_texts(vocabulary, tokenizer):
-    parts = ["a", "the", "'s", "'re", " ", "  ", "\n", "\t", "\x85", "\x1c", "　", "\xa0", "é", "漢", "1", "²", "!", "...", "😀", "ing", "_"]
-    own, draw = byte_bpe.codec(vocabulary), random.Random(3)
-    for _ in range(3000):
-        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
-        assert memoryview(own.encode(text)).cast("i").tolist() == tokenizer.encode_ordinary(text)
+    parts = ["a", "the", "'s", "'re", " ", "  ", "\n", "\t", "\x85", "\x1c", "\u3000", "\xa0", "é", "漢", "1", "²", "!", "...", "😀", "ing", "_"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
+    assert ids_of(texts, vocabulary) == [tokenizer.encode_ordinary(text) for text in texts]
+
+
+def test_long_pre_tokens(vocabulary, tokenizer):
+    texts = ["".join(random.Random(5).choices("abcdeing", k=200_000)), "a" * 100_001, "-=" * 30_000]
+    assert ids_of(texts, vocabulary) == [tokenizer.encode_ordinary(text) for text in texts]
 
 
-def test_long_pre_token(vocabulary, tokenizer):
-    text = "".join(random.Random(5).choices("abcdeing", k=200_000))
-    assert memoryview(byte_bpe.codec(vocabulary).encode(text)).cast("i").tolist() == tokenizer.encode_ordinary(text)
+def test_merged_token_that_joins_at_a_lower_rank():
+    """In this made-up vocabulary ``aba`` ranks below ``ab``, so the first merge changes the next one's turn."""
+    tokens = [bytes([byte]) for byte in range(256)] + [b"aba", b"ab", b"abab"]
+    made_up = b"\n".join(base64.b64encode(token) + b" %d" % rank for rank, token in enumerate(tokens))
+    reference = tiktoken.Encoding("made up", pat_str=r"\w+", mergeable_ranks={token: rank for rank, token in enumerate(tokens)}, special_tokens={})
+    texts = ["ababab", "abababab", "babaabab", "aababbab"]
+    assert ids_of(texts, made_up) == [reference.encode_ordinary(text) for text in texts]
 
 
 def test_empty_table(odd_docs, vocabulary):
