@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from blotter.llm.words import arrow_udf
 
-#: Chunks and pre-tokens whose ids a worker keeps, about 250 bytes each, and their greatest length.
-REMEMBERED = 800_000
+#: Stretches and pre-tokens whose ids a worker keeps, about 200 bytes each, and their greatest length.
+REMEMBERED = 1_200_000
 LONGEST_REMEMBERED = 100
 #: Characters encoded at once in a task; a longer text is encoded alone.
-GROUP_CHARS = 12_000_000
+GROUP_CHARS = 4_000_000
 #: A single space between two other characters always starts a pre-token.
 STRETCHES = re.compile(r"(?<=\S)(?= \S)")
 #: Ranks per word of the lower bitmap level, as a power of two.
@@ -70,6 +70,11 @@ def split_pattern() -> re.Pattern:
     )
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in vocabulary.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class RankQueue:
     """Positions waiting by merge rank, lowest rank first.
 
@@ -110,11 +115,9 @@ class Codec:
     """One vocabulary in one Python worker."""
 
     def __init__(self, vocabulary: bytes):
-        pairs = (line.split() for line in vocabulary.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(vocabulary)
         self.pattern = split_pattern()
-        self.none = max(self.tokens) + 1
+        self.none = max(self.ranks.values()) + 1
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
         joins = {}
         for token, rank in self.ranks.items():
@@ -217,9 +220,6 @@ class Codec:
                 memory.pop(long, None)
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def _groups(texts: pa.Array):
     """The texts in order, in lists of about ``GROUP_CHARS`` characters."""
@@ -238,6 +238,13 @@ def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: bytes) -> pa.Array:
+    """The bytes of each token, by id."""
+    tokens = {rank: token for token, rank in read_ranks(vocabulary).items()}
+    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
+
+
 def encode(text: Column, vocabulary: bytes) -> Column:
     """Token ids (array of int) of a text column, by the ranks of a vocabulary file."""
 
@@ -258,7 +265,9 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
 
     @arrow_udf("binary")
     def bytes_of(lists: pa.Array) -> pa.Array:
-        own = codec(vocabulary)
-        return pa.array([own.decode(value) if value else b"" for value in lists.to_pylist()], pa.binary())
+        tokens = token_bytes(vocabulary).take(lists.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int32)
+        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
 
     return bytes_of(ids)
