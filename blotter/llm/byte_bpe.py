@@ -2,7 +2,8 @@
 
 ``encode`` turns a text column into token ids, ``decode`` turns ids back into
 bytes; both give what the usual encoders of such rank files give, without
-special tokens.
+special tokens. ``round_trip`` does both in one Python worker, which takes half the
+memory of two.
 
 The bytes of pre-tokens form a linked list. Every adjacent pair whose joined bytes
 are a token waits in the bucket of that token's rank. A two-level bitmap marks
@@ -13,7 +14,8 @@ all new ones of many texts at once. A merge costs the same however long a
 pre-token is, so a megabyte without a space takes seconds, not hours.
 
 Texts repeat most of their words, so each Python worker remembers the ids of about
-``REMEMBERED`` stretches between single spaces and starts afresh beyond that.
+``REMEMBERED`` stretches between single spaces and pre-tokens, and starts afresh
+beyond that.
 
 Null and empty texts have no tokens; null ids decode to no bytes.
 """
@@ -34,10 +36,10 @@ from pyspark.sql import functions as F
 from blotter.llm.words import arrow_udf
 
 #: Stretches and pre-tokens whose ids a worker keeps, about 200 bytes each, and their greatest length.
-REMEMBERED = 1_200_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 100
 #: Characters encoded at once in a task; a longer text is encoded alone.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 3_000_000
 #: A single space between two other characters always starts a pre-token.
 STRETCHES = re.compile(r"(?<=\S)(?= \S)")
 #: Ranks per word of the lower bitmap level, as a power of two.
@@ -118,7 +120,7 @@ class Codec:
         self.ranks = read_ranks(vocabulary)
         self.pattern = split_pattern()
         self.none = max(self.ranks.values()) + 1
-        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         joins = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -127,18 +129,18 @@ class Codec:
                     joins[left * (self.none + 1) + right] = rank
         # The last key is larger than any pair's, so that every search ends at a key.
         self.pairs = np.array([*sorted(joins), (self.none + 1) ** 2])
-        self.joined = np.array([*(joins[pair] for pair in self.pairs[:-1].tolist()), self.none])
+        self.joined = np.array([*(joins[pair] for pair in self.pairs[:-1].tolist()), self.none], np.int32)
         left, right = np.divmod(self.pairs[:-1], self.none + 1)
         #: Tokens that can join a neighbour at a lower rank than their own.
         self.early = {int(token) for side in (left, right) for token in side[self.joined[:-1] < side]}
-        self.merged: dict[str, bytes] = {}
+        #: Ids of stretches and of pre-tokens: a pre-token standing alone is a stretch with the same ids.
         self.known: dict[str, bytes] = {}
 
     def _join_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair of tokens makes, ``none`` if there is no such token."""
-        wanted = left * (self.none + 1) + right
+        wanted = left.astype(np.int64) * (self.none + 1) + right
         at = self.pairs.searchsorted(wanted)
-        return np.where(self.pairs[at] == wanted, self.joined[at], self.none)
+        return np.where(self.pairs[at] == wanted, self.joined[at], np.int32(self.none))
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of pre-tokens, each as packed 32-bit integers.
@@ -150,8 +152,8 @@ class Codec:
         borders = np.cumsum([0] + [len(piece) + 1 for piece in pieces])
         ids = self.byte_ids[np.frombuffer(b"\0".join([b"", *pieces, b""]), np.uint8)]
         ids[borders] = none
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-        rank_at = np.append(self._join_ranks(ids[:-1], ids[1:]), none)
+        after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+        rank_at = np.append(self._join_ranks(ids[:-1], ids[1:]), np.int32(none))
         queue = RankQueue(none)
         waiting = np.flatnonzero(rank_at < none)
         queue.push(rank_at[waiting], waiting)
@@ -174,7 +176,7 @@ class Codec:
             queue.push(ranks[found], changed[found])
         alive = ids < none
         ends = (4 * np.cumsum(alive)[borders]).tolist()
-        packed = ids[alive].astype(np.int32).tobytes()
+        packed = ids[alive].tobytes()
         return [packed[start:end] for start, end in zip(ends, ends[1:], strict=False)]
 
     def _independent(self, rank: int, at: np.ndarray, after: np.ndarray, borders: np.ndarray, queue: RankQueue) -> np.ndarray:
@@ -193,31 +195,36 @@ class Codec:
         start = np.maximum.accumulate(np.where(overlaps, 0, number))
         return at[(number - start) % 2 == 0]
 
-    def _learn(self, stretches: set[str]) -> None:
-        """Encode stretches of text that aren't known yet."""
-        cut = {stretch: self.pattern.findall(stretch) for stretch in stretches}
-        pieces = list(set().union(*cut.values()).difference(self.merged))
-        encoded = [piece.encode() for piece in pieces]
-        whole = [self.ranks.get(piece) for piece in encoded]
-        merged = iter(self.merge([piece for piece, rank in zip(encoded, whole, strict=True) if rank is None]))
-        for piece, rank in zip(pieces, whole, strict=True):
-            self.merged[piece] = next(merged) if rank is None else rank.to_bytes(4, sys.byteorder)
+    def _learn(self, stretches: set[str]) -> list[str]:
+        """Encode stretches of text that aren't known yet; returns what is too long to remember."""
+        pieces, cut = set(), {}
+        for stretch in stretches:
+            own = self.pattern.findall(stretch)
+            pieces.update(own)
+            if len(own) != 1:
+                cut[stretch] = own
+        unmerged = []
+        for piece in pieces.difference(self.known):
+            rank = self.ranks.get(piece.encode())
+            if rank is None:
+                unmerged.append(piece)
+            else:
+                self.known[piece] = rank.to_bytes(4, sys.byteorder)
+        self.known.update(zip(unmerged, self.merge([piece.encode() for piece in unmerged]), strict=True))
         for stretch, own in cut.items():
-            self.known[stretch] = b"".join(map(self.merged.__getitem__, own))
+            self.known[stretch] = b"".join(map(self.known.__getitem__, own))
+        return [part for parts in (unmerged, cut) for part in parts if len(part) > LONGEST_REMEMBERED]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each as packed 32-bit integers."""
         stretches = [STRETCHES.split(text) for text in texts]
         new = set().union(*stretches).difference(self.known)
-        if new:
-            self._learn(new)
+        too_long = self._learn(new) if new else []
         out = [b"".join(map(self.known.__getitem__, own)) for own in stretches]
-        if len(self.known) + len(self.merged) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            self.merged.clear()
-        for memory in (self.known, self.merged):
-            for long in [stretch for stretch in new if len(stretch) > LONGEST_REMEMBERED]:
-                memory.pop(long, None)
+        for part in too_long:
+            self.known.pop(part, None)
         return out
 
 
@@ -245,29 +252,37 @@ def token_bytes(vocabulary: bytes) -> pa.Array:
     return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def encode(text: Column, vocabulary: bytes) -> Column:
-    """Token ids (array of int) of a text column, by the ranks of a vocabulary file."""
+def _ids(texts: pa.Array, vocabulary: bytes) -> pa.Array:
+    own = codec(vocabulary)
+    packed = [ids for group in _groups(texts) for ids in own.encode(group)]
+    ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
+    values = np.frombuffer(b"".join(packed), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
-    @arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        own = codec(vocabulary)
-        packed = [ids for group in _groups(texts) for ids in own.encode(group)]
-        ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
-        values = np.frombuffer(b"".join(packed), dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
-    # Unless marked so, a plan that also decodes the ids would encode every text again for that.
-    return ids_of.asNondeterministic()(text)
+def _bytes(lists: pa.Array, vocabulary: bytes) -> pa.Array:
+    tokens = token_bytes(vocabulary).take(lists.flatten())
+    starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int32)
+    ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
+
+
+def encode(text: Column, vocabulary: bytes) -> Column:
+    """Token ids (array of int) of a text column, by the ranks of a vocabulary file."""
+    # Unless marked so, a plan that uses the ids twice would encode every text twice.
+    return arrow_udf("array<int>")(lambda texts: _ids(texts, vocabulary)).asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:
     """The bytes that token ids stand for; cast to string for UTF-8 text."""
+    return arrow_udf("binary")(lambda lists: _bytes(lists, vocabulary))(ids)
+
+
+def round_trip(text: Column, vocabulary: bytes) -> Column:
+    """A struct of a text's token ``ids`` and ``decoded``, the bytes that these stand for."""
 
-    @arrow_udf("binary")
-    def bytes_of(lists: pa.Array) -> pa.Array:
-        tokens = token_bytes(vocabulary).take(lists.flatten())
-        starts = np.frombuffer(tokens.buffers()[1], np.int32, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int32)
-        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, vocabulary)], names=["ids", "decoded"])
 
-    return bytes_of(ids)
+    return arrow_udf("struct<ids: array<int>, decoded: binary>")(coded).asNondeterministic()(text)

@@ -76,12 +76,12 @@ def document_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    ids = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
+    coded = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe, decontamination, line_dedup, quality_rules, queries, simhash_links
-from blotter.llm.words import stored
+from blotter.llm.words import stored, utf8
 
 
 def _row_key() -> Column:
@@ -50,9 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     ranks = queries.vocabulary("byte_bpe_multi_50k.tiktoken")
-    tokens = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    exact = byte_bpe.decode(F.col("ids"), ranks) == F.col("text").cast("binary")
-    return tokens.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    exact = F.col("coded.decoded") == utf8("text")
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", exact.alias("exact"))
 
 
 STAGES = [

@@ -43,3 +43,10 @@ def test_merged_token_that_joins_at_a_lower_rank():
 
 def test_empty_table(odd_docs, vocabulary):
     assert odd_docs.limit(0).select(byte_bpe.encode(F.col("text"), vocabulary).alias("ids")).collect() == []
+
+
+def test_round_trip_equals_encoding_then_decoding(odd_docs, vocabulary, tokenizer):
+    coded = odd_docs.select("text", byte_bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    for row in coded.collect():
+        assert row.coded.ids == tokenizer.encode_ordinary(row.text or "")
+        assert bytes(row.coded.decoded).decode() == (row.text or "")
