@@ -13,9 +13,9 @@ skipped when they surface. Pre-tokens don't touch each other, so one queue serve
 all new ones of many texts at once. A merge costs the same however long a
 pre-token is, so a megabyte without a space takes seconds, not hours.
 
-Texts repeat most of their words, so each Python worker remembers the ids of about
-``REMEMBERED`` stretches between single spaces and pre-tokens, and starts afresh
-beyond that.
+Texts repeat most of their words, so the ids of about ``REMEMBERED`` stretches between
+single spaces and pre-tokens are remembered. Beyond that, and with each batch of
+rows, memory starts afresh, so idle Python workers hold little.
 
 Null and empty texts have no tokens; null ids decode to no bytes.
 """
@@ -39,7 +39,7 @@ from blotter.llm.words import arrow_udf
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 100
 #: Characters encoded at once in a task; a longer text is encoded alone.
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 1_500_000
 #: A single space between two other characters always starts a pre-token.
 STRETCHES = re.compile(r"(?<=\S)(?= \S)")
 #: Ranks per word of the lower bitmap level, as a power of two.
@@ -255,6 +255,7 @@ def token_bytes(vocabulary: bytes) -> pa.Array:
 def _ids(texts: pa.Array, vocabulary: bytes) -> pa.Array:
     own = codec(vocabulary)
     packed = [ids for group in _groups(texts) for ids in own.encode(group)]
+    own.known.clear()
     ends = np.cumsum([0] + [len(ids) // 4 for ids in packed], dtype=np.int32)
     values = np.frombuffer(b"".join(packed), dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
