@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe, cross_entropy, decontamination, line_dedup, quality_rules, sharding, simhash_links, token_attribution, toxicity
-from blotter.llm.words import read_vocabulary, utf8
+from blotter.llm.words import read_vocabulary
 
 N_SHARDS = 24
 #: Shingle length in words and greatest distance in bits between near-duplicates.
@@ -95,8 +95,8 @@ def document_target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     good = table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     # Labels grow with the documents, so they are merged by id at every size rather than sent to every task.
-    texts = docs.join(good.hint("merge"), "doc_id", "left").select(utf8("text").alias("text"), F.coalesce("good", F.lit(False)).alias("target"))
-    return cross_entropy.cross_entropy_difference(docs, cross_entropy.count_models(texts)).select("doc_id", "lm.*")
+    marked = docs.join(good.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("target"))
+    return cross_entropy.cross_entropy_difference(marked)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ def map_arrow(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def map_groups(df: DataFrame, key: str, function, schema) -> DataFrame:
+    """``GroupedData.applyInArrow`` for functions that use this package."""
+    send_package()
+    return df.groupBy(key).applyInArrow(function, schema)
+
+
 def utf8(text: Column | str) -> Column:
     """The UTF-8 bytes of a text column, null as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -1,11 +1,14 @@
-"""Texts like the target score lower than others; odd rows have defined scores."""
+"""Texts like the target score lower than others; losses are exact; odd rows have defined scores."""
 
+import math
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.cross_entropy import count_models, cross_entropy_difference
-from blotter.llm.words import utf8
+from blotter.llm import cross_entropy
+from blotter.llm.cross_entropy import PRIOR, cross_entropy_difference
 
 
 def test_separates_unseen_texts(spark):
@@ -16,18 +19,50 @@ def test_separates_unseen_texts(spark):
 
     target, other = [f"t{i}" for i in range(80)], [f"o{i}" for i in range(80)]
     rows = [(i, text(target if i % 4 == 0 else other), i % 4 == 0) for i in range(600)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    counts = count_models(df.where("doc_id < 400").select(utf8("text").alias("text"), "target"))
-    assert counts[1].sum() == 2 * 400 * 60 and counts[0].sum() == 2 * 100 * 60
-    found = cross_entropy_difference(df.where("doc_id >= 400"), counts).groupBy("target").agg(F.min("lm.difference").alias("low"), F.max("lm.difference").alias("high"))
-    ranges = {row.target: row for row in found.collect()}
+    df = spark.createDataFrame(rows, "doc_id long, text string, like boolean")
+    found = cross_entropy_difference(df.withColumn("target", F.when(F.col("doc_id") < 400, F.col("like"))))
+    unseen = found.where("doc_id >= 400").join(df, "doc_id").groupBy("like").agg(F.min("difference").alias("low"), F.max("difference").alias("high"))
+    ranges = {row.like: row for row in unseen.collect()}
     assert ranges[True].high < ranges[False].low
 
 
+def expected_losses(rows):
+    """Both losses a word of every text, from plain counts of its words and pairs."""
+    texts = {key: (text.split(), target) for key, text, target in rows}
+    size = len({word for words, _ in texts.values() for word in words})
+    found = {key: [] for key in texts}
+    for counted in ((True,), (True, False)):
+        chosen = [words for words, target in texts.values() if target in counted]
+        singles = Counter(word for words in chosen for word in words)
+        pairs = Counter(pair for words in chosen for pair in zip(words, words[1:], strict=False))
+        total = sum(singles.values()) + size
+        for key, (words, _) in texts.items():
+            loss = 0.0
+            for before, word in zip([None, *words], words, strict=False):
+                context = singles[before] if before else 0
+                loss -= math.log((pairs[before, word] + PRIOR * (singles[word] + 1) / total) / (context + PRIOR))
+            found[key].append(loss / len(words))
+    return found
+
+
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "BUCKET_WORDS", 20_000)
+    draw = random.Random(5)
+    rows = []
+    for i in range(500):
+        words = [f"w{int(draw.paretovariate(0.4)) % 400_000}" for _ in range(draw.randint(1, 400))]
+        rows.append((i, " ".join(words), draw.choice([True, False, False, None])))
+    expected = expected_losses(rows)
+    found = cross_entropy_difference(spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(3)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert [row.target_loss, row.background_loss] == pytest.approx(expected[row.doc_id], abs=1e-9)
+
+
 def test_odd_rows(odd_docs):
-    counts = count_models(odd_docs.select(utf8("text").alias("text"), F.lit(False).alias("target")))
-    rows = cross_entropy_difference(odd_docs, counts).collect()
-    assert len(rows) == odd_docs.count()
-    assert all(row.lm.n_words == len((row.text or "").encode().split()) for row in rows)
-    assert all(row.lm.difference == 0 for row in rows if not row.lm.n_words)
-    assert cross_entropy_difference(odd_docs.limit(0), counts).collect() == []
+    marked = odd_docs.withColumn("target", F.lit(False))
+    found = cross_entropy_difference(marked).collect()
+    lengths = Counter((row.doc_id, len((row.text or "").encode().split())) for row in odd_docs.collect())
+    assert Counter((row.doc_id, row.n_words) for row in found) == lengths
+    assert all(row.difference == 0 for row in found if not row.n_words)
+    assert cross_entropy_difference(marked.limit(0)).collect() == []
