@@ -8,8 +8,9 @@ equal hashes put an item next to the document's words at that offset.
 
 Each hit is then verified there. A matching word adds one, another word takes
 two away, and the best stretch of the aligned words must reach ``MIN_SCORE``; an
-item is also found if ``MIN_SHARE`` of its words match. Items with fewer words
-than a seed spans can't be told from common phrases and are not searched for.
+item is also found if ``MIN_SHARE`` of its words match. Wherever the other words of such
+an item are, one of the seeds misses them all. Items with fewer than ``SPAN`` words
+can't be told from common phrases and are not searched for.
 
 Null and empty texts hold no passages. Repeated rows give one result per
 distinct id and item.
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from blotter.llm.words import stored
 
-#: Which of twelve consecutive words each seed reads.
-SEEDS = ("110110101101", "111010011011")
+#: Which of several consecutive words each seed reads. The short ones fit between replaced words wherever a fifth is replaced.
+SEEDS = ("110110101101", "111010011011", "110010111", "1111011", "11000100111")
+#: Words of the shortest items searched for.
 SPAN = 12
 MIN_SCORE = 12
 MIN_SHARE = 0.8
@@ -41,12 +43,15 @@ def _words(text: str) -> Column:
 def _seeded(df: DataFrame) -> DataFrame:
     """One row per position and seed, with the seed's hash, for rows with a ``words`` array."""
     # The outer form keeps the planner from cutting every text twice, once to test for words.
-    placed = df.select("*", F.posexplode_outer("words").alias("at", "_word")).where(F.size("words") >= F.col("at") + SPAN)
+    placed = df.select("*", F.posexplode_outer("words").alias("at", "_word")).where(F.size("words") >= F.col("at") + min(map(len, SEEDS)))
     hashes = [
-        F.xxhash64(F.lit(seed), *[F.col("words")[F.col("at") + i] for i, read in enumerate(mask) if read == "1"])
+        F.when(
+            F.size("words") >= F.col("at") + len(mask),
+            F.xxhash64(F.lit(seed), *[F.get("words", F.col("at") + i) for i, read in enumerate(mask) if read == "1"]),
+        )
         for seed, mask in enumerate(SEEDS)
     ]
-    return placed.select(*df.columns, "at", F.explode(F.array(*hashes)).alias("hash"))
+    return placed.select(*df.columns, "at", F.explode(F.array(*hashes)).alias("hash")).where("hash is not null")
 
 
 def _best_stretch(equal: Column) -> Column:
@@ -78,7 +83,7 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """``key``, ``item_key``, ``matched_words`` and ``item_words`` of every passage found, one row per pair."""
     items = benchmark.select(F.col(item_key).alias("item"), _words(item_text).alias("words")).distinct()
-    seeded = stored(_seeded(items).select("hash", "item", F.col("words").alias("item_words"), F.col("at").alias("item_at")), "seeds")
+    seeded = stored(_seeded(items.where(F.size("words") >= SPAN)).select("hash", "item", F.col("words").alias("item_words"), F.col("at").alias("item_at")), "seeds")
     tokens = docs.select(F.col(key).alias("doc"), _words(text).alias("words"))
     # A large benchmark goes out in slices of bounded size, each with its own pass.
     slices = max(1, math.ceil(seeded.count() / BROADCAST_ROWS))

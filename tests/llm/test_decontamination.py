@@ -1,8 +1,11 @@
 """Copied passages are found, also with replaced words; other texts are not."""
 
 import random
+from itertools import combinations
 
-from blotter.llm.decontamination import benchmark_overlaps
+import pytest
+
+from blotter.llm.decontamination import SEEDS, benchmark_overlaps
 
 DRAW = random.Random(11)
 ITEMS = [" ".join(f"term{DRAW.randint(0, 3000)}" for _ in range(n)) for n in (15, 25, 40, 60, 8)]
@@ -39,3 +42,23 @@ def test_empty_tables(spark, odd_docs):
     benchmark = spark.createDataFrame([(0, ITEMS[0])], "item_id long, text string")
     assert benchmark_overlaps(odd_docs.limit(0), benchmark).collect() == []
     assert benchmark_overlaps(odd_docs, benchmark.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("n", range(12, 26))
+def test_a_seed_fits_wherever_a_fifth_is_replaced(n):
+    read = [sum(1 << i for i, own in enumerate(mask) if own == "1") << at for mask in SEEDS for at in range(n - len(mask) + 1)]
+    for places in combinations(range(n), n // 5):
+        gone = sum(1 << i for i in places)
+        assert any(not own & gone for own in read), places
+
+
+def test_short_passages_with_replaced_words(spark):
+    missed_by_long_seeds = [
+        places
+        for places in combinations(range(15), 3)
+        if all(any(mask[i - at] == "1" for i in places if 0 <= i - at < 12) for mask in SEEDS[:2] for at in range(4))
+    ]
+    docs = [(i, around(replaced(ITEMS[0], places))) for i, places in enumerate(missed_by_long_seeds)]
+    benchmark = spark.createDataFrame([(0, ITEMS[0])], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert docs and {(r.doc_id, r.matched_words) for r in found} == {(i, 12) for i, _ in docs}
