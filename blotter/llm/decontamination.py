@@ -9,8 +9,10 @@ equal hashes put an item next to the document's words at that offset.
 Each hit is then verified there. A matching word adds one, another word takes
 two away, and the best stretch of the aligned words must reach ``MIN_SCORE``; an
 item is also found if ``MIN_SHARE`` of its words match. Wherever the other words of such
-an item are, one of the seeds misses them all. Items with fewer than ``SPAN`` words
-can't be told from common phrases and are not searched for.
+an item are, one of the seeds misses them all.
+
+Items with fewer than ``SPAN`` words are hashed whole and found only if all their
+words match. The shortest may be common phrases; ``item_words`` tells them apart.
 
 Null and empty texts hold no passages. Repeated rows give one result per
 distinct id and item.
@@ -28,7 +30,7 @@ from blotter.llm.words import stored
 
 #: Which of several consecutive words each seed reads. The short ones fit between replaced words wherever a fifth is replaced.
 SEEDS = ("110110101101", "111010011011", "110010111", "1111011", "11000100111")
-#: Words of the shortest items searched for.
+#: Words of the shortest items that may have replaced words.
 SPAN = 12
 MIN_SCORE = 12
 MIN_SHARE = 0.8
@@ -40,20 +42,28 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeded(df: DataFrame) -> DataFrame:
-    """One row per position and seed, with the seed's hash, for rows with a ``words`` array."""
+def _seeded(df: DataFrame, masks: list[str]) -> DataFrame:
+    """One row per position and mask, with the mask's hash, for rows with a ``words`` array."""
     # The outer form keeps the planner from cutting every text twice, once to test for words.
-    placed = df.select("*", F.posexplode_outer("words").alias("at", "_word")).where(F.size("words") >= F.col("at") + min(map(len, SEEDS)))
+    placed = df.select("*", F.posexplode_outer("words").alias("at", "_word")).where(F.size("words") >= F.col("at") + min(map(len, masks)))
     hashes = [
         F.when(
             F.size("words") >= F.col("at") + len(mask),
-            F.xxhash64(F.lit(seed), *[F.get("words", F.col("at") + i) for i, read in enumerate(mask) if read == "1"]),
+            F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + i) for i, read in enumerate(mask) if read == "1"]),
         )
-        for seed, mask in enumerate(SEEDS)
+        for mask in masks
     ]
     return placed.select(*df.columns, "at", F.explode(F.array(*hashes)).alias("hash")).where("hash is not null")
 
 
+def _seeded_items(items: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Hashed positions of all items, and the masks used: the seeds, and a whole one for each length of short items."""
+    size = F.size("words")
+    whole = ["1" * row.n for row in items.where((size > 0) & (size < SPAN)).select(size.alias("n")).distinct().orderBy("n").collect()]
+    parts = [_seeded(items.where(size >= SPAN), list(SEEDS)), *[_seeded(items.where(size == len(mask)), [mask]) for mask in whole]]
+    return reduce(DataFrame.union, parts), [*SEEDS, *whole]
+
+
 def _best_stretch(equal: Column) -> Column:
     """The largest sum over a stretch of the array: 1 for a match, -2 for another word."""
     start = F.struct(F.lit(0).alias("here"), F.lit(0).alias("best"))
@@ -65,9 +75,9 @@ def _best_stretch(equal: Column) -> Column:
     return F.aggregate(equal, start, step, lambda state: state["best"])
 
 
-def _overlaps(tokens: DataFrame, seeded: DataFrame) -> DataFrame:
+def _overlaps(tokens: DataFrame, seeded: DataFrame, masks: list[str]) -> DataFrame:
     """For every hit, how well the item's words match the document's at that offset."""
-    hits = _seeded(tokens).join(F.broadcast(seeded), "hash")
+    hits = _seeded(tokens, masks).join(F.broadcast(seeded), "hash")
     offset = F.col("at") - F.col("item_at")
     aligned = F.when(offset >= 0, F.slice("words", offset + 1, F.size("item_words"))).otherwise(
         F.concat(F.array_repeat(F.lit(""), -offset), F.slice("words", F.lit(1), F.size("item_words") + offset))
@@ -83,18 +93,19 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """``key``, ``item_key``, ``matched_words`` and ``item_words`` of every passage found, one row per pair."""
     items = benchmark.select(F.col(item_key).alias("item"), _words(item_text).alias("words")).distinct()
-    seeded = stored(_seeded(items.where(F.size("words") >= SPAN)).select("hash", "item", F.col("words").alias("item_words"), F.col("at").alias("item_at")), "seeds")
+    hashed, masks = _seeded_items(items)
+    seeded = stored(hashed.select("hash", "item", F.col("words").alias("item_words"), F.col("at").alias("item_at")), "seeds")
     tokens = docs.select(F.col(key).alias("doc"), _words(text).alias("words"))
     # A large benchmark goes out in slices of bounded size, each with its own pass.
     slices = max(1, math.ceil(seeded.count() / BROADCAST_ROWS))
     found = reduce(
         DataFrame.union,
-        [_overlaps(tokens, seeded.where(F.pmod(F.xxhash64("hash"), F.lit(slices)) == part)) for part in range(slices)],
+        [_overlaps(tokens, seeded.where(F.pmod(F.xxhash64("hash"), F.lit(slices)) == part), masks) for part in range(slices)],
     )
     return (
         found.groupBy("doc", "item", "item_words")
         .agg(F.max("matched_words").alias("matched_words"), F.max("score").alias("score"))
-        .where((F.col("score") >= MIN_SCORE) | (F.col("matched_words") >= MIN_SHARE * F.col("item_words")))
+        .where((F.col("score") >= MIN_SCORE) | (F.col("matched_words") >= F.when(F.col("item_words") < SPAN, 1.0).otherwise(MIN_SHARE) * F.col("item_words")))
         .groupBy("doc", "item")
         .agg(F.max("matched_words").alias("matched_words"), F.max("item_words").alias("item_words"))
         .select(F.col("doc").alias(key), F.col("item").alias(item_key), "matched_words", "item_words")

@@ -33,8 +33,8 @@ def test_passages_found(spark, odd_texts):
     rows = list(docs.items()) + [(100 + i, text) for i, text in enumerate(odd_texts)] + [(None, ITEMS[1])]
     benchmark = spark.createDataFrame([*enumerate(ITEMS), (9, None), (10, "")], "item_id long, text string")
     found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 2), (2, 1), (2, 3), (4, 3), (6, 2), (None, 1)}
-    assert len(found) == 7
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 2), (2, 1), (2, 3), (4, 3), (5, 4), (6, 2), (None, 1)}
+    assert len(found) == 8
     assert next(r for r in found if r.doc_id == 1).matched_words == 37
 
 
@@ -62,3 +62,11 @@ def test_short_passages_with_replaced_words(spark):
     benchmark = spark.createDataFrame([(0, ITEMS[0])], "item_id long, text string")
     found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert docs and {(r.doc_id, r.matched_words) for r in found} == {(i, 12) for i, _ in docs}
+
+
+def test_short_items_are_found_whole(spark):
+    items = [" ".join(f"short{n}x{i}" for i in range(n)) for n in range(1, 12)]
+    docs = [(n, around(item)) for n, item in enumerate(items, 1)] + [(100 + n, around(replaced(item, {n // 2}))) for n, item in enumerate(items, 1)] + [(200, items[10])]
+    benchmark = spark.createDataFrame([*enumerate(items, 1)], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found) == [(n, n, n, n) for n in range(1, 12)] + [(200, 11, 11, 11)]
