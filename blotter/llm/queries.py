@@ -1,4 +1,4 @@
-"""Corpus jobs over the ``documents``, ``benchmark`` and ``labels`` tables of a folder.
+"""Corpus jobs over the ``documents``, ``embeddings``, ``benchmark`` and ``labels`` tables of a folder.
 
 Each takes (spark, tables_dir), applies one operator to every row and whole text,
 and returns ids with counts and digests of the operator's output.
@@ -11,13 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, cross_entropy, decontamination, line_dedup, quality_rules, sharding, simhash_links, token_attribution, toxicity
+from blotter.llm import (
+    byte_bpe,
+    centroid_clusters,
+    cross_entropy,
+    decontamination,
+    language_id,
+    line_dedup,
+    quality_rules,
+    sharding,
+    simhash_links,
+    token_attribution,
+    toxicity,
+)
 from blotter.llm.words import read_vocabulary
 
 N_SHARDS = 24
 #: Shingle length in words and greatest distance in bits between near-duplicates.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 TOXIC_SCORE = 0.7
+#: Clusters of the embeddings, rounds of their search, components of a vector and what its centroids are drawn by.
+CLUSTERS, CLUSTER_ROUNDS, DIMS, CLUSTER_SEED = 40, 5, 64, 2
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +117,19 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every document, how many repeat an earlier document, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it is from the centroid, and a digest of that."""
+    found = centroid_clusters.centroid_clusters(
+        table(spark, tables_dir, "embeddings"), k=CLUSTERS, rounds=CLUSTER_ROUNDS, dims=DIMS, seed=CLUSTER_SEED
+    )
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is held out from learning."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = table(spark, tables_dir, "documents")
+    found = language_id.language(F.col("text"), language_id.fit(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
