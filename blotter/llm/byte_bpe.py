@@ -9,9 +9,12 @@ The bytes of pre-tokens form a linked list. Every adjacent pair whose joined byt
 are a token waits in the bucket of that token's rank. A two-level bitmap marks
 the buckets in use, so finding the lowest set bit twice gives the next rank, and
 all positions of its bucket merge. Entries whose pair has changed since are
-skipped when they surface. Pre-tokens don't touch each other, so one queue serves
-all new ones of many texts at once. A merge costs the same however long a
-pre-token is, so a megabyte without a space takes seconds, not hours.
+skipped when they surface. A merge costs the same however long a pre-token is, so a
+megabyte without a space takes seconds, whatever it holds.
+
+Pre-tokens don't touch each other, so one queue serves all common ones of many texts at
+once and merges whole buckets. Those of more than ``LONG`` bytes have a queue of their own,
+which merges one position at a time and takes about 200 bytes of memory for each of theirs.
 
 Texts repeat most of their words, so the ids of about ``REMEMBERED`` stretches between
 single spaces and pre-tokens are remembered. Beyond that, and with each batch of
@@ -23,6 +26,7 @@ Null and empty texts have no tokens; null ids decode to no bytes.
 from __future__ import annotations
 
 import base64
+import heapq
 import re
 import sys
 import unicodedata
@@ -38,6 +42,8 @@ from blotter.llm.words import arrow_udf
 #: Stretches and pre-tokens whose ids a worker keeps, about 200 bytes each, and their greatest length.
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 100
+#: Bytes of a pre-token from which it is merged on its own.
+LONG = 1_000
 #: Characters encoded at once in a task; a longer text is encoded alone.
 GROUP_CHARS = 1_500_000
 #: A single space between two other characters always starts a pre-token.
@@ -133,6 +139,7 @@ class Codec:
         left, right = np.divmod(self.pairs[:-1], self.none + 1)
         #: Tokens that can join a neighbour at a lower rank than their own.
         self.early = {int(token) for side in (left, right) for token in side[self.joined[:-1] < side]}
+        self.known_joins: dict[int, int] = {}
         #: Ids of stretches and of pre-tokens: a pre-token standing alone is a stretch with the same ids.
         self.known: dict[str, bytes] = {}
 
@@ -195,6 +202,61 @@ class Codec:
         start = np.maximum.accumulate(np.where(overlaps, 0, number))
         return at[(number - start) % 2 == 0]
 
+    def merge_long(self, piece: bytes) -> bytes:
+        """Token ids of one long pre-token, as packed 32-bit integers.
+
+        Each bucket of the queue is a heap of positions, so that the leftmost comes first.
+        """
+        none, width = self.none, self.none + 1
+        if not self.known_joins:
+            self.known_joins = dict(zip(self.pairs[:-1].tolist(), self.joined[:-1].tolist(), strict=True))
+        joins = self.known_joins
+        ids = [*self.byte_ids[np.frombuffer(piece, np.uint8)].tolist(), none]
+        n = len(piece)
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        buckets: dict[int, list[int]] = {}
+        words, top = [0] * ((none >> WORD_BITS) + 1), 0
+
+        for at in range(n):
+            rank = joins.get(ids[at] * width + ids[at + 1])
+            if rank is not None:
+                buckets.setdefault(rank, []).append(at)
+        for rank in buckets:
+            words[rank >> WORD_BITS] |= 1 << (rank & LOW_BITS)
+            top |= 1 << (rank >> WORD_BITS)
+        while top:
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            rank = (word << WORD_BITS) + (bits & -bits).bit_length() - 1
+            bucket, lowest = buckets[rank], rank
+            # Go on with this bucket until it is empty or a lower rank comes up.
+            while bucket and lowest == rank:
+                at = heapq.heappop(bucket)
+                gone = after[at]
+                if ids[at] == none or joins.get(ids[at] * width + ids[gone]) != rank:
+                    continue
+                end = after[gone]
+                ids[at], ids[gone] = rank, none
+                after[at] = end
+                if end <= n:
+                    before[end] = at
+                for left, right in ((before[at], at), (at, end)):
+                    if left < 0 or right >= n:
+                        continue
+                    new = joins.get(ids[left] * width + ids[right])
+                    if new is None:
+                        continue
+                    waiting = buckets.setdefault(new, [])
+                    heapq.heappush(waiting, left)
+                    words[new >> WORD_BITS] |= 1 << (new & LOW_BITS)
+                    top |= 1 << (new >> WORD_BITS)
+                    lowest = min(lowest, new)
+            if not bucket:
+                words[word] &= ~(1 << (rank & LOW_BITS))
+                if not words[word]:
+                    top &= ~(1 << word)
+        return np.array([token for token in ids if token != none], np.int32).tobytes()
+
     def _learn(self, stretches: set[str]) -> list[str]:
         """Encode stretches of text that aren't known yet; returns what is too long to remember."""
         pieces, cut = set(), {}
@@ -203,17 +265,21 @@ class Codec:
             pieces.update(own)
             if len(own) != 1:
                 cut[stretch] = own
-        unmerged = []
+        unmerged, long = [], []
         for piece in pieces.difference(self.known):
-            rank = self.ranks.get(piece.encode())
-            if rank is None:
+            own = piece.encode()
+            rank = self.ranks.get(own)
+            if rank is not None:
+                self.known[piece] = rank.to_bytes(4, sys.byteorder)
+            elif len(own) <= LONG:
                 unmerged.append(piece)
             else:
-                self.known[piece] = rank.to_bytes(4, sys.byteorder)
+                self.known[piece] = self.merge_long(own)
+                long.append(piece)
         self.known.update(zip(unmerged, self.merge([piece.encode() for piece in unmerged]), strict=True))
         for stretch, own in cut.items():
             self.known[stretch] = b"".join(map(self.known.__getitem__, own))
-        return [part for parts in (unmerged, cut) for part in parts if len(part) > LONGEST_REMEMBERED]
+        return [part for parts in (unmerged, long, cut) for part in parts if len(part) > LONGEST_REMEMBERED]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each as packed 32-bit integers."""
@@ -252,7 +318,8 @@ def token_bytes(vocabulary: bytes) -> pa.Array:
     return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _ids(texts: pa.Array, vocabulary: bytes) -> pa.Array:
+def token_ids(texts: pa.Array, vocabulary: bytes) -> pa.Array:
+    """Token ids of each text, as a list array."""
     own = codec(vocabulary)
     packed = [ids for group in _groups(texts) for ids in own.encode(group)]
     own.known.clear()
@@ -271,7 +338,7 @@ def _bytes(lists: pa.Array, vocabulary: bytes) -> pa.Array:
 def encode(text: Column, vocabulary: bytes) -> Column:
     """Token ids (array of int) of a text column, by the ranks of a vocabulary file."""
     # Unless marked so, a plan that uses the ids twice would encode every text twice.
-    return arrow_udf("array<int>")(lambda texts: _ids(texts, vocabulary)).asNondeterministic()(text)
+    return arrow_udf("array<int>")(lambda texts: token_ids(texts, vocabulary)).asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:
@@ -283,7 +350,7 @@ def round_trip(text: Column, vocabulary: bytes) -> Column:
     """A struct of a text's token ``ids`` and ``decoded``, the bytes that these stand for."""
 
     def coded(texts: pa.Array) -> pa.Array:
-        ids = _ids(texts, vocabulary)
+        ids = token_ids(texts, vocabulary)
         return pa.StructArray.from_arrays([ids, _bytes(ids, vocabulary)], names=["ids", "decoded"])
 
     return arrow_udf("struct<ids: array<int>, decoded: binary>")(coded).asNondeterministic()(text)

@@ -37,9 +37,9 @@ PART, MOST_PARTS = 3, 8
 #: Words of a key that are compared with each other in one place.
 BLOCK = 512
 #: Different words that a task counts before it hands them on.
-COUNTED = 500_000
+COUNTED = 100_000
 #: Keyed words for each group of a shuffle, and matrix cells compared at once.
-GROUP_ROWS = 200_000
+GROUP_ROWS = 100_000
 CELLS = 1 << 22
 
 
@@ -85,11 +85,12 @@ def _keys(word: str):
 
 def _keyed(batches):
     for batch in batches:
-        rows = [(word, n, *own) for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True) for own in _keys(word)]
-        yield pa.RecordBatch.from_pylist([dict(zip(KEYED.names, row, strict=True)) for row in rows], KEYED)
-
-
-KEYED = pa.schema([("word", pa.string()), ("n", pa.int64()), ("size", pa.int32()), ("part", pa.int32()), ("key", pa.int64())])
+        rows = [(i, *own) for i, word in enumerate(batch["word"]) for own in _keys(word.as_py())]
+        if rows:
+            at, size, part, key = map(np.array, zip(*rows, strict=True))
+            own = batch.take(pa.array(at))
+            columns = [own["word"], own["n"], pa.array(size, pa.int32()), pa.array(part, pa.int32()), pa.array(key, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "size", "part", "key"])
 
 
 def _matrix(words: list[str], width: int) -> np.ndarray:
@@ -150,7 +151,8 @@ def _compared(table: pa.Table) -> pa.Table:
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for every two of the different ``words`` (word, n) that one slip tells apart."""
     keyed = stored(map_arrow(words.select("word", "n"), _keyed, "word string, n long, size int, part int, key long"), "keyed_words")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("words")).where(F.col("words") > BLOCK)
+    # Few keys have so many words; written down first, they can go to the others' tasks instead of the other way round.
+    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("words")).where(F.col("words") > BLOCK), "large_keys")
     blocks = F.coalesce(F.ceil(F.col("words") / BLOCK), F.lit(1))
     dealt = (
         keyed.join(sizes, "key", "left")

@@ -10,11 +10,16 @@ that lie in each.
 Sections are spans of characters and may leave gaps, but must not overlap. Without
 given sections, each line with its line feed is one. Null and empty texts have
 no tokens and no sections.
+
+Texts with very long runs of white space, which the tokenizer library can't cut, are
+encoded by ``byte_bpe``, with the same tokens. A long text takes about 50 bytes of memory a
+character.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -22,12 +27,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.llm.byte_bpe import token_ids
 from blotter.llm.words import arrow_udf
 
 RULES = ("first", "share")
 #: How these vocabularies cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space on which the tokenizer library may run out of stack.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: bytes):
@@ -44,7 +53,8 @@ def _encoder(vocabulary: bytes):
 def attribute(text: str, spans: list[tuple[int, int]] | None, vocabulary: bytes, rule: str) -> tuple[int, list[tuple[int, int, float]]]:
     """All tokens of a text, and start, end and tokens of each span of characters."""
     encoder, lengths = _encoder(vocabulary)
-    ends = np.cumsum(lengths[encoder.encode_ordinary(text)])
+    ids = token_ids(pa.array([text]), vocabulary).values if LONG_SPACE.search(text) else encoder.encode_ordinary(text)
+    ends = np.cumsum(lengths[ids])
     size = np.fromiter(map(len, map(str.encode, text)), np.int64, len(text)) if not text.isascii() else np.ones(len(text), np.int64)
     at = np.concatenate([[0], np.cumsum(size)])
     if spans is None:

@@ -28,7 +28,22 @@ def test_random_texts(vocabulary, tokenizer):
 
 
 def test_long_pre_tokens(vocabulary, tokenizer):
-    texts = ["".join(random.Random(5).choices("abcdeing", k=200_000)), "a" * 100_001, "-=" * 30_000]
+    texts = ["".join(random.Random(5).choices("abcdeing", k=200_000)), "a" * 100_001, "-=" * 30_000, "month" * 200_000, "st" * 20_000]
+    assert ids_of(texts, vocabulary) == [tokenizer.encode_ordinary(text) for text in texts]
+
+
+def test_two_million_spaces(vocabulary):
+    """The library itself runs out of stack on this text."""
+    ids, ending = ids_of([" " * 2_000_000, " x"], vocabulary)
+    tokens = byte_bpe.token_bytes(vocabulary).take(ids).to_pylist()
+    assert b"".join(tokens) == b" " * 2_000_000
+    assert ids_of([" " * 2_000_001 + "x"], vocabulary) == [ids + ending]
+
+
+def test_long_and_short_pre_tokens_merge_alike(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "LONG", 2)
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(["month", "st", "the", "ab", "a", "éà", "tion", "--"], k=draw.randint(1, 60))) for _ in range(500)]
     assert ids_of(texts, vocabulary) == [tokenizer.encode_ordinary(text) for text in texts]
 
 

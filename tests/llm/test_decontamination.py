@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from blotter.llm import decontamination
 from blotter.llm.decontamination import SEEDS, benchmark_overlaps
 
 DRAW = random.Random(11)
@@ -64,9 +65,48 @@ def test_short_passages_with_replaced_words(spark):
     assert docs and {(r.doc_id, r.matched_words) for r in found} == {(i, 12) for i, _ in docs}
 
 
-def test_short_items_are_found_whole(spark):
-    items = [" ".join(f"short{n}x{i}" for i in range(n)) for n in range(1, 12)]
-    docs = [(n, around(item)) for n, item in enumerate(items, 1)] + [(100 + n, around(replaced(item, {n // 2}))) for n, item in enumerate(items, 1)] + [(200, items[10])]
-    benchmark = spark.createDataFrame([*enumerate(items, 1)], "item_id long, text string")
+def test_short_items(spark):
+    """From six words on one may be replaced, wherever it is; below that none."""
+    items = {n: " ".join(f"short{n}x{i}" for i in range(n)) for n in range(1, 12)}
+    docs, wanted = [], set()
+    for n, item in items.items():
+        for gone in [set(), *({i} for i in range(n)), {0, n - 1}]:
+            docs.append((len(docs), around(replaced(item, gone))))
+            if len(gone) <= (n >= 6):
+                wanted.add((docs[-1][0], n, n - len(gone), n))
+    docs.append((1000, items[11]))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found) == [(n, n, n, n) for n in range(1, 12)] + [(200, 11, 11, 11)]
+    assert {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in found} == wanted | {(1000, 11, 11, 11)}
+
+
+def test_very_long_items(spark):
+    draw = random.Random(4)
+    item = [f"w{draw.randint(0, 20_000)}" for _ in range(50_000)]
+    docs = [(0, " ".join(["before", *item, "after"])), (1, around(" ".join(item[30_000:30_040]))), (2, around("nothing")), (2, " ".join(reversed(item)))]
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item))], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (0, 8), (1, 7), (1, 8)}
+    assert {r.matched_words for r in found if r.doc_id == 0} == {50_000}
+
+
+def test_against_trying_every_offset(spark, monkeypatch):
+    """Every passage that fits somewhere is found, in several passes over the documents too."""
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 700)
+    draw = random.Random(12)
+    items = [[f"t{draw.randint(0, 30)}" for _ in range(draw.choice([7, 14, 20, 33]))] for _ in range(25)]
+    docs = []
+    for _ in range(60):
+        passage = [f"t{draw.randint(0, 30)}" if draw.random() < 0.12 else word for word in draw.choice(items)]
+        docs.append([f"t{draw.randint(0, 30)}" for _ in range(20)] + passage + [f"t{draw.randint(0, 30)}" for _ in range(9)])
+
+    def fits(doc, item):
+        """Whether the item matches at some offset, by the share of its words alone."""
+        needed = 0.8 * len(item) if len(item) >= 12 else len(item) - 1
+        return any(sum(a == b for a, b in zip(doc[at:], item, strict=False)) >= needed for at in range(len(doc)))
+
+    rows = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    wanted = {(i, j) for i, doc in enumerate(docs) for j, item in enumerate(items) if fits(doc, item)}
+    assert len(wanted) > 30 and wanted <= {(r.doc_id, r.item_id) for r in found}

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.token_attribution import section_tokens
+from blotter.llm.token_attribution import attribute, section_tokens
 
 
 def test_lines_add_up_to_the_whole(odd_docs, vocabulary, tokenizer):
@@ -14,6 +14,14 @@ def test_lines_add_up_to_the_whole(odd_docs, vocabulary, tokenizer):
             assert "".join(row.text[s.start : s.end] for s in row.t.sections) == (row.text or "") if row.text else not row.t.sections
 
 
+def test_very_long_white_space(vocabulary):
+    """Texts on which the tokenizer library runs out of stack."""
+    text = "start\n" + " " * 2_000_000 + "\nend"
+    total, lines = attribute(text, None, vocabulary, "first")
+    assert [line[:2] for line in lines] == [(0, 6), (6, 2_000_007), (2_000_007, len(text))]
+    assert sum(line[2] for line in lines) == total and total > 5
+
+
 def test_tokens_across_a_border(spark, vocabulary, tokenizer):
     text = "naïve heading and body"
     tokens = [tokenizer.decode_single_token_bytes(i) for i in tokenizer.encode_ordinary(text)]
