@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.running import running_totals
+
 
 def _scored(df: DataFrame, group_cols: Sequence[str], score_col: str, label_col: str) -> DataFrame:
     """Groups, score and label of the rows that count."""
@@ -150,6 +152,30 @@ def exact_auc(
     return _rank_sum_auc(_score_counts(df, group_cols, score_col, label_col), group_cols, out_col)
 
 
+def threshold_curve(df: DataFrame, group_cols: Sequence[str], score_col: str = "probability", label_col: str = "label") -> DataFrame:
+    """The points of each group's ROC and precision-recall curves, one for each distinct score.
+
+    At a ``threshold`` all rows scored at least that high are called positive: ``tp`` of
+    them rightly, ``fp`` wrongly. ``recall``, ``false_positive_rate`` and ``precision`` are
+    null where their divisor is 0. Rows count as in ``exact_auc``.
+    """
+    counts = _score_counts(df, group_cols, score_col, label_col)
+    points = running_totals(counts, group_cols, [F.col("_score").desc()], sums=["_pos", "_neg"])
+    # One row for each group; Spark sends it to the points when its size allows.
+    totals = counts.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group_cols]).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
+    joined = points.join(totals, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols])
+    tp, fp = F.col("before__pos") + F.col("_pos"), F.col("before__neg") + F.col("_neg")
+    return joined.select(*group_cols, F.col("_score").alias("threshold"), tp.alias("tp"), fp.alias("fp"), "_P", "_N").select(
+        *group_cols,
+        "threshold",
+        "tp",
+        "fp",
+        F.try_divide("tp", "_P").alias("recall"),
+        F.try_divide("fp", "_N").alias("false_positive_rate"),
+        F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+    )
+
+
 # Cut points are searched in blocks of this size: first the blocks lying
 # wholly below the score, then the positions inside the next block.
 _BLOCK = 32

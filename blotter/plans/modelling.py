@@ -17,6 +17,7 @@ are raised to its size (a larger bin count only refines numeric splits).
 from __future__ import annotations
 
 import logging
+import math
 import os
 import time
 from dataclasses import dataclass, field
@@ -99,19 +100,25 @@ class EncodedSplit:
         self.test.unpersist()
 
 
-# Partitions that models are fitted on; raise it with the data, about 1 million rows each.
-FIT_PARTITIONS = 8
+#: Rows of a partition that models are fitted on, and the fewest partitions, which keep small fits busy.
+FIT_ROWS = 500_000
+LEAST_FIT_PARTITIONS = 8
 
 
-def spread(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Deal rows over a stated number of partitions before iterative fitting.
+def fit_partitions(rows: int) -> int:
+    """Partitions for fitting on so many rows, the same on any cluster."""
+    return max(LEAST_FIT_PARTITIONS, math.ceil(rows / FIT_ROWS))
+
+
+def spread(df: DataFrame, rows: int) -> DataFrame:
+    """Deal ``df``, which has about ``rows`` rows, over partitions for iterative fitting.
 
     Tree learners draw their samples by partition and place, so rows with a key are
     dealt and ordered by it: the same rows then fit the same model on any cluster.
     """
     if fx.ROW_KEY in df.columns:
-        return df.repartition(partitions, fx.ROW_KEY).sortWithinPartitions(fx.ROW_KEY)
-    return df.repartition(partitions)
+        return df.repartition(fit_partitions(rows), fx.ROW_KEY).sortWithinPartitions(fx.ROW_KEY)
+    return df.repartition(fit_partitions(rows))
 
 
 def encode_split(prepared: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> EncodedSplit:
@@ -120,8 +127,8 @@ def encode_split(prepared: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> Enc
     train_rows, test_rows = train.count(), test.count()
     log.info("train rows %d, test rows %d", train_rows, test_rows)
     model = fx.fit_features(train)
-    enc_train = spread(model.transform(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    enc_test = spread(model.transform(test)).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_train = spread(model.transform(train), train_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_test = spread(model.transform(test), test_rows).persist(StorageLevel.MEMORY_AND_DISK)
     enc_train.count()
     enc_test.count()
     train.unpersist()
@@ -154,6 +161,11 @@ def fit_model(spec: ModelSpec, split: EncodedSplit) -> FittedModel:
     return FittedModel(spec, model, seconds, scored)
 
 
+def store_scores(scored: DataFrame, path: str, number: int) -> None:
+    """Write one model's narrow scores, so that its rows and the model can be let go."""
+    scored.write.parquet(os.path.join(path, f"part={number}"))
+
+
 def stored_scores(parts: list[DataFrame], path: str) -> DataFrame:
     """Write each model's narrow scores once and read them back as one table.
 
@@ -162,10 +174,9 @@ def stored_scores(parts: list[DataFrame], path: str) -> DataFrame:
     own small job, then reading the files, keeps each task to one model and
     cuts the lineage before the grouped evaluation.
     """
-    spark = parts[0].sparkSession
     for i, part in enumerate(parts):
-        part.write.parquet(os.path.join(path, f"part={i}"))
-    return spark.read.schema(parts[0].schema).parquet(path)
+        store_scores(part, path, i)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)
 
 
 def holdout_metrics(scored: DataFrame, group_cols=("model",)) -> list:

@@ -71,6 +71,11 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.best_by_auc(aucs).select("model_name", "auc")
 
 
+def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each model and possible threshold: hits, false alarms and the rates they give."""
+    return roc.threshold_curve(_scores(spark, tables_dir), ["model_name"])
+
+
 def metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and AUC per (model, district of the incident's current version)."""
     current = latest_version(read_incidents(spark, tables_dir)).select("record_id", "district")
@@ -154,6 +159,25 @@ SELECT model_name,
 FROM c GROUP BY model_name
 """
 
+THRESHOLD_CURVE_SQL = """
+WITH d AS (
+  SELECT model_name, probability AS threshold,
+         COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label = 0) AS neg
+  FROM scored_incidents GROUP BY model_name, probability
+), c AS (
+  SELECT model_name, threshold,
+         CAST(SUM(pos) OVER (PARTITION BY model_name ORDER BY threshold DESC) AS BIGINT) AS tp,
+         CAST(SUM(neg) OVER (PARTITION BY model_name ORDER BY threshold DESC) AS BIGINT) AS fp,
+         SUM(pos) OVER (PARTITION BY model_name) AS positives, SUM(neg) OVER (PARTITION BY model_name) AS negatives
+  FROM d
+)
+SELECT model_name, threshold, tp, fp,
+       CAST(tp / NULLIF(positives, 0) AS DOUBLE) AS recall,
+       CAST(fp / NULLIF(negatives, 0) AS DOUBLE) AS false_positive_rate,
+       CAST(tp / NULLIF(tp + fp, 0) AS DOUBLE) AS precision
+FROM c
+"""
+
 EVALUATE_SCORES_SQL = f"""
 SELECT c.model_name, CAST({_N} AS BIGINT) AS scored_rows, a.auc, {ACCURACY_EXPR_SQL} AS accuracy,
        {F1_EXPR_SQL} AS f1, {PRECISION_EXPR_SQL} AS precision, {RECALL_EXPR_SQL} AS recall

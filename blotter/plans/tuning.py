@@ -5,8 +5,9 @@ random (seed 42); for each held-out fold the dictionaries are learned on the
 other folds (so each fold sees only its own categories), the encoded rows
 are persisted, and every grid setting fits a forest on them. A small
 thread pool submits fits concurrently, as MLlib's own cross-validator does.
-All held-out scores of all settings are then evaluated in one grouped ROC
-job instead of one job per model. The best setting (highest mean AUC, ties
+Each fold's held-out scores are written and its rows and models let go before
+the next fold. All scores are then evaluated in one grouped ROC job instead
+of one job per model. The best setting (highest mean AUC, ties
 to fewer trees, then shallower) is refitted on all training rows and scored
 on the test set.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from blotter.functions.draws import uniform_draw
 from blotter.operators import features as fx
 from blotter.operators.auc import exact_auc
-from blotter.plans.modelling import positive_probability, prepared_incidents, spread, stored_scores
+from blotter.plans.modelling import positive_probability, prepared_incidents, spread, store_scores
 from blotter.storage import run_dir, shared_dir
 
 log = logging.getLogger(__name__)
@@ -84,6 +85,36 @@ FOLD_SCHEMA = T.StructType(
 )
 
 
+HELD_OUT_SCHEMA = "num_trees int, max_depth int, fold int, label int, p_arrest double"
+
+
+def _search_fold(with_folds: DataFrame, k: int, sizes: dict, grid: list, seed: int, parallelism: int, path: str) -> None:
+    """Fit every setting on all folds but ``k`` and write its scores of fold ``k``."""
+    fit_rows = with_folds.filter(F.col("_fold") != k)
+    check_rows = with_folds.filter(F.col("_fold") == k)
+    features = fx.fit_features(fit_rows)
+    count = fx.category_count(features)
+    held_out = sizes.get(k, 0)
+    enc_fit = spread(features.transform(fit_rows), sum(sizes.values()) - held_out).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_check = spread(features.transform(check_rows), held_out).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(setting):
+        trees, depth = setting
+        return forest(trees, depth, count, seed=seed).fit(enc_fit)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for i, ((trees, depth), model) in enumerate(zip(grid, pool.map(fit, grid))):
+                scored = positive_probability(model.transform(enc_check)).select(
+                    F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(k).alias("fold"),
+                    F.col("label").cast("int").alias("label"), "p_arrest",
+                )
+                store_scores(scored, path, k * len(grid) + i)
+    finally:
+        enc_fit.unpersist()
+        enc_check.unpersist()
+
+
 def cross_validate_forest(
     train: DataFrame,
     grid: list[tuple[int, int]] | None = None,
@@ -98,37 +129,16 @@ def cross_validate_forest(
     grid = grid or param_grid()
     start = time.perf_counter()
     with_folds = assign_folds(train, folds, seed, "_fold", key).persist(StorageLevel.MEMORY_AND_DISK)
-    held_out_scores = []
-    cached = [with_folds]
+    path = os.path.join(run_dir(spark, "forest_search"), "scores")
     try:
+        sizes = {row["_fold"]: row["count"] for row in with_folds.groupBy("_fold").count().collect()}
         for k in range(folds):
-            fit_rows = with_folds.filter(F.col("_fold") != k)
-            check_rows = with_folds.filter(F.col("_fold") == k)
-            features = fx.fit_features(fit_rows)
-            count = fx.category_count(features)
-            enc_fit = spread(features.transform(fit_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-            enc_check = spread(features.transform(check_rows)).persist(StorageLevel.MEMORY_AND_DISK)
-            cached += [enc_fit, enc_check]
-
-            def fit(setting, enc_fit=enc_fit, count=count):
-                trees, depth = setting
-                return setting, forest(trees, depth, count, seed=seed).fit(enc_fit)
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                models = list(pool.map(fit, grid))
-            for (trees, depth), model in models:
-                scored = positive_probability(model.transform(enc_check)).select(
-                    F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(k).alias("fold"),
-                    "label", "p_arrest",
-                )
-                held_out_scores.append(scored)
+            _search_fold(with_folds, k, sizes, grid, seed, parallelism, path)
             log.info("fold %d fitted %d settings", k, len(grid))
-        scores = stored_scores(held_out_scores, os.path.join(run_dir(spark, "forest_search"), "scores"))
-        aucs = exact_auc(scores, ["num_trees", "max_depth", "fold"], "p_arrest", "label", "fold_auc")
-        rows = [(r["num_trees"], r["max_depth"], r["fold"], r["fold_auc"]) for r in aucs.collect()]
     finally:
-        for df in cached:
-            df.unpersist()
+        with_folds.unpersist()
+    aucs = exact_auc(spark.read.schema(HELD_OUT_SCHEMA).parquet(path), ["num_trees", "max_depth", "fold"], "p_arrest", "label", "fold_auc")
+    rows = [(r["num_trees"], r["max_depth"], r["fold"], r["fold_auc"]) for r in aucs.collect()]
     seconds = time.perf_counter() - start
     log.info("search of %d settings x %d folds took %.1fs", len(grid), folds, seconds)
     return SearchResult(spark.createDataFrame(rows, FOLD_SCHEMA), seconds)
@@ -166,7 +176,7 @@ def tune_forest(spark: SparkSession, prepared: DataFrame, grid=None, folds: int
         means.sort(key=lambda m: (-(m[2] if m[2] is not None else float("-inf")), m[0], m[1]))
         best = means[0]
         features = fx.fit_features(train)
-        enc_train = spread(features.transform(train)).persist(StorageLevel.MEMORY_AND_DISK)
+        enc_train = spread(features.transform(train), train.count()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             model = forest(best[0], best[1], fx.category_count(features), seed=seed).fit(enc_train)
         finally:

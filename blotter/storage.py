@@ -43,6 +43,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "blotter", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it back.
+
+    What follows starts from the written rows, even if executors are lost.
+    """
+    path = os.path.join(run_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared folder and cut its lineage."""
     shared_dir(df.sparkSession)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import modelling as M
 from blotter.plans import tuning as TU
+from blotter.plans.backtest import backtest
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,41 @@ def test_keyed_folds_cover_every_row_once(spark, sf001):
     again = TU.assign_folds(rows.repartition(5), 3, 42, "fold", key=["record_id"])
     assert sorted(map(tuple, folded.select("record_id", "fold").collect())) == \
         sorted(map(tuple, again.select("record_id", "fold").collect()))
+
+
+def test_more_rows_get_more_fit_partitions(monkeypatch):
+    assert M.fit_partitions(0) == M.fit_partitions(10_000) == M.LEAST_FIT_PARTITIONS
+    assert M.fit_partitions(10**9) == 2 * M.fit_partitions(10**9 // 2) > M.LEAST_FIT_PARTITIONS
+
+
+def test_the_same_forest_however_the_rows_are_split(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "FIT_ROWS", 100)
+    rows = M.prepared_incidents(spark, sf001)
+    encoded = M.fx.fit_features(rows).transform(rows)
+    forest = M.ModelSpec("forest", "forest", dict(numTrees=5, maxDepth=4, maxBins=64, seed=42)).build(64)
+    n = rows.count()
+    fits = [M.spread(own, n) for own in (encoded, encoded.repartition(7), encoded.coalesce(1))]
+    assert {own.rdd.getNumPartitions() for own in fits} == {M.fit_partitions(n)} and M.fit_partitions(n) > M.LEAST_FIT_PARTITIONS
+    assert len({forest.fit(own).toDebugString.split("\n", 1)[1] for own in fits}) == 1
+
+
+def test_backtest_sees_only_earlier_years(spark, sf001):
+    spec = M.ModelSpec("forest", "forest", dict(numTrees=5, maxDepth=4, maxBins=64, seed=42))
+    prepared = M.prepared_incidents(spark, sf001).cache()
+    found = {row.test_year: row for row in backtest(spark, prepared, range(2020, 2026), spec).collect()}
+    sizes = {row.year: row["count"] for row in prepared.groupBy("year").count().collect()}
+    for year, row in found.items():
+        assert row.train_rows == sum(n for other, n in sizes.items() if other < year)
+        assert row.scored_rows <= row.test_rows == sizes[year]
+        assert 0 <= row.auc <= 1 and 0 <= row.accuracy <= 1
+    assert len(found) == 6
+    changed = prepared.where("year < 2023").unionByName(prepared.where("year >= 2023").withColumn("label", 1 - F.col("label")))
+    again = backtest(spark, changed, range(2020, 2024), spec).collect()
+    assert [row for row in again if row.test_year < 2023] == [row for year, row in found.items() if year < 2023]
+
+
+def test_backtest_without_anything_to_learn(spark, sf001):
+    prepared = M.prepared_incidents(spark, sf001)
+    one_outcome = backtest(spark, prepared.where("label = 0 or year >= 2021"), [2010, 2021, 2099]).collect()
+    assert [(row.test_year, row.auc, row.accuracy) for row in one_outcome] == [(2021, None, None)]
+    assert backtest(spark, prepared.limit(0)).collect() == []

@@ -9,6 +9,7 @@ import pytest
 from blotter.plans import descriptive as D
 from blotter.plans import encoding as E
 from blotter.plans import ingest as I
+from blotter.plans import patterns as P
 from blotter.plans import records as R
 from blotter.plans import scores as S
 
@@ -49,6 +50,8 @@ CASES = {
     "evaluate_scores": (S.evaluate_scores, S.EVALUATE_SCORES_SQL),
     "compare_models": (S.compare_models, S.COMPARE_MODELS_SQL),
     "best_model": (S.best_model, S.BEST_MODEL_SQL),
+    "threshold_curve": (S.threshold_curve, S.THRESHOLD_CURVE_SQL),
+    "recent_beat_activity": (P.recent_beat_activity, P.RECENT_BEAT_ACTIVITY_SQL),
     "metrics_by_district": (S.metrics_by_district, R.METRICS_BY_DISTRICT_SQL),
     "latest_incident_version": (R.latest_incident_version, R.LATEST_INCIDENT_VERSION_SQL),
     "revision_upsert": (R.revision_upsert, R.REVISION_UPSERT_SQL),
