@@ -142,7 +142,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min
     holders = suspects.groupBy("key").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.max(F.col("id").isNull()).alias("unnamed")
     )
-    confirmed = holders.where("first < last or unnamed and first is not null").select("key", "first")
+    # Most documents may hold a line: with these keys written down, the planner can split its side of the join.
+    confirmed = stored(holders.where("first < last or unnamed and first is not null").select("key", "first"), "repeated_lines")
     later = suspects.join(confirmed, "key").where(~F.col("id").eqNullSafe(F.col("first")))
     return later.groupBy("id").agg(F.collect_set("key").alias("keys"))
 

@@ -10,13 +10,20 @@ costs one row from there on. For each distinct fingerprint the Hamming
 distances to ``N_PIVOTS`` reference fingerprints are computed once. Those
 distances can't differ by more than two fingerprints do, so a pair whose
 largest coordinate difference exceeds ``max_bits`` is discarded, and the bits of
-the survivors are counted. Fingerprints meet as candidates only where two of
-``max_bits + 2`` bit blocks agree, which every linked pair does; no pair is
-missed and none is tried without a shared key.
+the survivors are counted. Fingerprints meet as candidates only where some of their
+bit blocks agree, as they do for every linked pair; no pair is missed and none is
+tried without a shared key. A larger corpus has longer keys, so that few unrelated
+fingerprints share one.
+
+Thousands of near copies would have millions of links among them. A component only
+needs enough of them to hold together: within a key, a fingerprint that is linked
+already isn't compared again, so links grow with the documents and not with their
+pairs. Keys with more than ``BLOCK`` fingerprints are dealt over pairs of blocks.
 
 Null and empty texts have the fingerprint zero and are linked like any other.
 Repeated rows share their fingerprint and component; a null id counts as no id
-when the smallest is taken.
+when the smallest is taken. An empty table gives an empty result. Of the input only the
+text and the key are read. A long text takes about 100 bytes of memory a word.
 """
 
 from __future__ import annotations
@@ -29,12 +36,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.words import arrow_udf, stored, utf8
+from blotter.llm.words import arrow_udf, map_groups, stored, utf8
 
 HASH_SEED = 42
 N_PIVOTS = 16
 #: Distances (0 to 64) packed into one long.
 PER_LONG = 8
+#: Fingerprints that one key may have on average before keys get longer.
+CROWD = 8
+#: Fingerprints of a key that meet in one place, and those that are compared pair by pair.
+BLOCK = 16_384
+SMALL_KEY = 16
+#: Keyed fingerprints for each group of a shuffle.
+GROUP_ROWS = 500_000
 
 
 def _text_fingerprint(text: bytes, width: int) -> int:
@@ -84,38 +98,122 @@ def _pivot_tables(bits: Column) -> list[Column]:
     return tables
 
 
-def _bands(max_bits: int) -> list[int]:
-    """Masks of all pairs of ``max_bits + 2`` blocks: fingerprints ``max_bits`` apart agree on one."""
-    edges = [round(i * 64 / (max_bits + 2)) for i in range(max_bits + 3)]
+def _bands(max_bits: int, fingerprints: int) -> list[int]:
+    """Masks of bit blocks, of which fingerprints ``max_bits`` apart agree on one.
+
+    Of ``max_bits + n`` blocks, ``n`` always agree. ``n`` is 2 or, for so many fingerprints
+    that they would crowd the keys, more.
+    """
+    shared = 2
+    while fingerprints >> (64 * shared // (max_bits + shared)) > CROWD and shared < 5:
+        shared += 1
+    edges = [round(i * 64 / (max_bits + shared)) for i in range(max_bits + shared + 1)]
     blocks = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:], strict=False)]
-    return [_signed(a | b) for a, b in combinations(blocks, 2)]
+    return [_signed(sum(chosen)) for chosen in combinations(blocks, shared)]
 
 
-def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a < b`` of the distinct values of ``fingerprint`` at most ``max_bits`` bits apart."""
-    masks = _bands(max_bits)
-    tables = _pivot_tables(F.col("fingerprint"))
-    bands = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])
-    banded = fingerprints.select(
-        "fingerprint", *[table.alias(f"pivots{i}") for i, table in enumerate(tables)], F.posexplode(bands).alias("band", "key")
-    )
-    a, b = banded.alias("a"), banded.alias("b")
+def _first_links(bits: np.ndarray, pivots: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links that join all of one key's fingerprints that are connected, one for each that joins."""
+    order = pivots[:, 0].argsort(kind="stable")
+    bits, pivots = bits[order], pivots[order]
+    # Linked fingerprints are at most ``max_bits`` apart in this order's coordinate too.
+    first = pivots[:, 0].searchsorted(pivots[:, 0] - max_bits)
+    last = pivots[:, 0].searchsorted(pivots[:, 0] + max_bits, "right")
+    waiting, links = np.ones(len(bits), bool), []
+    for start in range(len(bits)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            i = reached.pop()
+            near = first[i] + np.flatnonzero(waiting[first[i] : last[i]])
+            near = near[(np.abs(pivots[near] - pivots[i]) <= max_bits).all(axis=1)]
+            near = near[np.bitwise_count(bits[near] ^ bits[i]) <= max_bits]
+            if len(near):
+                waiting[near] = False
+                reached += near.tolist()
+                links.append((np.full(len(near), order[i]), order[near]))
+    return links
+
+
+def _pair_links(bits: np.ndarray, pivots: np.ndarray, last: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All links within small keys; ``last`` is where each row's key ends."""
+    rows, shift, links = np.arange(len(bits)), 1, []
+    while len(rows := rows[rows + shift < last[rows]]):
+        near = rows[(np.abs(pivots[rows] - pivots[rows + shift]) <= max_bits).all(axis=1)]
+        near = near[np.bitwise_count(bits[near] ^ bits[near + shift]) <= max_bits]
+        links.append((near, near + shift))
+        shift += 1
+    return links
+
+
+def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places of links (a, b) that hold everything together that all of them do."""
+    root: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := root.get(node, node)) != node:
+            root[node] = root.get(above, above)
+            node = above
+        return node
 
-    def coordinate(side: str, i: int) -> Column:
-        return F.shiftrightunsigned(F.col(f"{side}.pivots{i // PER_LONG}"), 8 * (i % PER_LONG)).bitwiseAND(F.lit(255))
+    kept = []
+    for i, (one, other) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        one, other = top(one), top(other)
+        if one != other:
+            root[one] = other
+            kept.append(i)
+    return np.array(kept, np.int64)
 
-    apart = F.greatest(*[F.abs(coordinate("a", i) - coordinate("b", i)) for i in range(N_PIVOTS)])
-    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    first_shared = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(mask)) == 0, F.lit(i)) for i, mask in enumerate(masks)])
-    return a.join(
-        b,
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (apart <= max_bits)
-        & (F.bit_count(differing) <= max_bits)
-        & (first_shared == F.col("a.band")),
-    ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+
+def _links(max_bits: int):
+    """Per group of keys: enough links to connect all linked fingerprints that share one of them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("key", "low", "high")])
+        own = {name: table[name].to_numpy() for name in ("fingerprint", "key", "low", "high")}
+        bits = own["fingerprint"].view(np.uint64)
+        tables = np.stack([table[f"pivots{i}"].to_numpy() for i in range(N_PIVOTS // PER_LONG)], axis=1)
+        pivots = np.ascontiguousarray(tables).view(np.int8).reshape(len(bits), N_PIVOTS)
+        new = np.zeros(len(bits), bool)
+        for name in ("key", "low", "high"):
+            new[1:] |= own[name][1:] != own[name][:-1]
+        edges = np.append(0, np.flatnonzero(new))
+        ends = np.append(edges[1:], len(bits))
+        last = np.repeat(ends, ends - edges)
+        large = ends - edges > SMALL_KEY
+        links = _pair_links(bits, pivots, np.where(np.repeat(large, ends - edges), 0, last), max_bits)
+        for start, end in zip(edges[large].tolist(), ends[large].tolist(), strict=True):
+            links += [(start + a, start + b) for a, b in _first_links(bits[start:end], pivots[start:end], max_bits)]
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(link[i] for link in links)]) for i in (0, 1))
+        a, b = own["fingerprint"][a], own["fingerprint"][b]
+        kept = _spanning(a, b)
+        return pa.table([pa.array(np.minimum(a[kept], b[kept])), pa.array(np.maximum(a[kept], b[kept]))], names=["a", "b"])
+
+    return run
+
+
+def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``a < b`` at most ``max_bits`` bits apart that connect all such pairs of the distinct values of ``fingerprint``.
+
+    A pair may come up several times.
+    """
+    n = fingerprints.count()
+    masks = _bands(max_bits, n)
+    tables = [table.alias(f"pivots{i}") for i, table in enumerate(_pivot_tables(F.col("fingerprint")))]
+    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
+    keyed = fingerprints.select("fingerprint", *tables, F.explode(keys).alias("key"))
+    # Few keys have so many fingerprints; written down first, they can go to the others' tasks instead of the other way round.
+    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK), "large_keys")
+    blocks = F.coalesce(F.ceil(F.col("size") / BLOCK), F.lit(1))
+    dealt = (
+        keyed.join(sizes, "key", "left")
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("size", "block", "other")
+    )
+    groups = n * len(masks) // GROUP_ROWS + 1
+    return map_groups(dealt.withColumn("group", F.pmod(F.xxhash64("key", "low", "high"), F.lit(groups))), "group", _links(max_bits), "a long, b long")
 
 
 def _shape(edges: DataFrame) -> tuple:
@@ -148,11 +246,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, max_bits: int = 3) -> DataFrame:
     """``key``, ``fingerprint`` (long) and ``component_id``, the smallest key reachable, per row."""
     own = stored(docs.select(F.col(key).alias("key"), fingerprint(text, width).alias("fingerprint")), "fingerprints")
-    distinct = own.groupBy("fingerprint").agg(F.min("key").alias("first_key"))
+    distinct = stored(own.groupBy("fingerprint").agg(F.min("key").alias("first_key")), "distinct_fingerprints")
     roots = component_roots(linked_fingerprints(distinct, max_bits))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     merged = members.join(members.groupBy("root").agg(F.min("first_key").alias("component_key")), "root")
     classes = distinct.join(merged.select("fingerprint", "component_key"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_key", "first_key").alias("component_id")
     )
-    return own.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    # A fingerprint may have a third of all rows: with the classes written down, the planner can split its side of the join.
+    return own.join(stored(classes, "fingerprint_classes"), "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")

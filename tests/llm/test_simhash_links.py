@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from blotter.llm.simhash_links import near_duplicates
+from blotter.llm import simhash_links
+from blotter.llm.simhash_links import linked_fingerprints, near_duplicates
 
 
 def brute_fingerprint(text, width):
@@ -57,5 +60,44 @@ def test_chains_of_near_copies(spark):
     assert 1 < len({component for *_, component in found}) < len(texts)
 
 
+def components(links):
+    group = {}
+    for a, b in links:
+        one, other = group.setdefault(a, {a}), group.setdefault(b, {b})
+        if one is not other:
+            one |= other
+            group.update(dict.fromkeys(other, one))
+    return {frozenset(own) for own in group.values()}
+
+
+@pytest.mark.parametrize("block", [simhash_links.BLOCK, 100])
+def test_thousands_of_near_copies(spark, monkeypatch, block):
+    """Links grow with the fingerprints, not with their pairs, and connect what all pairs connect."""
+    monkeypatch.setattr(simhash_links, "BLOCK", block)
+    draw = random.Random(9)
+    prints = {draw.getrandbits(64) for _ in range(300)}
+    for centre, n in ((draw.getrandbits(64), 1500), (draw.getrandbits(64), 40)):
+        copies = set()
+        while len(copies) < n:
+            copies.add(centre ^ sum({1 << draw.randrange(64) for _ in range(draw.randint(0, 3))}))
+        prints |= copies
+    prints = sorted(prints)
+    values = np.array(prints, np.uint64)
+    pairs = [(prints[i], prints[j]) for i in range(len(prints)) for j in np.flatnonzero(np.bitwise_count(values[:i] ^ values[i]) <= 4).tolist()]
+    df = spark.createDataFrame([(own - (own >> 63 << 64),) for own in prints], "fingerprint long")
+    found = {(row.a % 2**64, row.b % 2**64) for row in linked_fingerprints(df, 4).collect()}
+    assert found <= {*pairs, *((b, a) for a, b in pairs)} and len(pairs) > 200_000
+    assert components(found) == components(pairs)
+    assert len(found) < 15 * len(prints)
+
+
+@pytest.mark.parametrize("fingerprints", [1000, 10**9, 10**11])
+def test_linked_fingerprints_share_a_key_at_every_size(fingerprints):
+    masks, draw = simhash_links._bands(4, fingerprints), random.Random(fingerprints)
+    for _ in range(2000):
+        differing = sum({1 << draw.randrange(64) for _ in range(4)})
+        assert any(not differing & mask % 2**64 for mask in masks)
+
+
 def test_empty_table(odd_docs):
     assert near_duplicates(odd_docs.where(F.lit(False))).count() == 0
