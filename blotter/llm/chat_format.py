@@ -2,7 +2,8 @@
 
 A record is a JSON object. Its layout is recognised by a fingerprint: the hash of
 its sorted field paths, such as ``messages[].role``. Each known fingerprint selects a
-declared mapping to canonical turns of a role and a text. Fields that no mapping
+declared mapping to canonical turns of a role and a text. Any layout may have a ``system``
+field beside its own, whose text becomes the first turn. Fields that no mapping
 names don't count.
 
 Turns are then written as ``<|turn:ROLE|>TEXT<|end|>`` and a line feed. In texts,
@@ -10,9 +11,10 @@ Turns are then written as ``<|turn:ROLE|>TEXT<|end|>`` and a line feed. In texts
 gives the text back, whatever it holds. ``loss`` lists the spans of the formatted
 text, in characters, that a model is trained on: the assistant's texts.
 
-Null texts and roles are empty. Records that aren't JSON objects, or whose layout is
-unknown, have no fingerprint match, no turns and an empty text. No order or number of
-turns is assumed, and repeated records are formatted each.
+Null texts and roles are empty. Records that aren't JSON objects, or that combine
+declared fields as no mapping does, have no turns and an empty text, and ``known`` tells them
+apart from empty conversations. No order or number of turns is assumed, and repeated
+records are formatted each. A long record takes about ten times its size in one task.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ FIELDS = (
     (("user", "question"), ("assistant", "answer")),
     (("user", "instruction"), ("assistant", "output")),
     (("user", "instruction"), ("user", "input"), ("assistant", "output")),
-    (("system", "system"), ("user", "prompt"), ("assistant", "response")),
-    (("system", "system"), ("user", "instruction"), ("assistant", "output")),
 )
+SYSTEM = "system"
+TURNS = "array<struct<role: string, text: string>>"
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 END = "<|end|>\n"
@@ -43,7 +45,8 @@ def _prefixed(prefix: str):
 
 def _paths(record: Column) -> Column:
     """Declared field paths that a record (variant) has, sorted."""
-    declared = {name for layout in FIELDS for _, name in layout} | {f"{top}[].{name}" for top, *names in LISTS for name in names}
+    declared = {SYSTEM} | {name for layout in FIELDS for _, name in layout}
+    declared |= {path for top, *names in LISTS for path in (top, *(f"{top}[].{name}" for name in names))}
     paths = [F.map_keys(F.try_variant_get(record, "$", "map<string, variant>"))]
     for top, *_ in LISTS:
         elements = F.try_variant_get(record, f"$.{top}", "array<map<string, variant>>")
@@ -67,20 +70,29 @@ def _named(role: str, text: str):
     return lambda turn: _turn(F.coalesce(names[turn[role]], turn[role]), turn[text])
 
 
-def canonical_turns(record: Column) -> Column:
-    """Turns (array of role and text) of a JSON record in any declared layout."""
+def _mapped(record: Column) -> Column:
+    """Turns of a JSON record, null if no mapping is declared for its layout."""
     value = F.try_parse_json(record)
     own = _fingerprint(_paths(value))
-    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
+    layouts = []
     for top, role, text in LISTS:
         listed = F.try_variant_get(value, f"$.{top}", f"array<struct<`{role}`: string, `{text}`: string>>")
         mapped = F.transform(listed, _named(role, text))
-        known = _fingerprint(F.array(*map(F.lit, sorted([f"{top}[].{role}", f"{top}[].{text}"]))))
-        turns = F.when(own == known, mapped).otherwise(turns)
+        layouts += [([top, f"{top}[].{role}", f"{top}[].{text}"], mapped), ([top], mapped)]  # the second for empty lists
     for layout in FIELDS:
-        mapped = F.array(*[_turn(F.lit(role), F.try_variant_get(value, f"$.{name}", "string")) for role, name in layout])
-        turns = F.when(own == _fingerprint(F.array(*map(F.lit, sorted(name for _, name in layout)))), mapped).otherwise(turns)
-    return F.coalesce(turns, F.array().cast("array<struct<role: string, text: string>>"))
+        fields = [_turn(F.lit(role), F.try_variant_get(value, f"$.{name}", "string")) for role, name in layout]
+        layouts.append(([name for _, name in layout], F.array(*fields)))
+    system = F.array(_turn(F.lit(SYSTEM), F.try_variant_get(value, f"$.{SYSTEM}", "string")))
+    turns = F.lit(None).cast(TURNS)
+    for paths, mapped in layouts:
+        for more, found in (([], mapped), ([SYSTEM], F.concat(system, mapped))):
+            turns = F.when(own == _fingerprint(F.array(*map(F.lit, sorted(paths + more)))), found).otherwise(turns)
+    return turns
+
+
+def canonical_turns(record: Column) -> Column:
+    """Turns (array of role and text) of a JSON record in any declared layout."""
+    return F.coalesce(_mapped(record), F.array().cast(TURNS))
 
 
 def escaped(text: Column) -> Column:
@@ -92,28 +104,32 @@ def unescaped(text: Column) -> Column:
 
 
 def formatted_chats(df: DataFrame, record: str = "record") -> DataFrame:
-    """``df`` with ``formatted`` and ``loss``, an array of spans (start from 0, length)."""
-    parts = F.transform(
-        canonical_turns(df[record]),
-        lambda turn: F.struct(
-            F.concat(F.lit("<|turn:"), F.url_encode(turn["role"]), F.lit("|>")).alias("head"),
-            escaped(turn["text"]).alias("body"),
-            (turn["role"] == "assistant").alias("trained"),
-        ),
-    )
+    """``df`` with ``formatted``, ``loss``, an array of spans (start from 0, length), and ``known``, whether the layout is.
+
+    Columns that already have these names are replaced.
+    """
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
 
+    def part(turn: Column) -> Column:
+        head = F.concat(F.lit("<|turn:"), F.url_encode(turn["role"]), F.lit("|>"))
+        return F.struct(head.alias("head"), escaped(turn["text"]).alias("body"), (turn["role"] == "assistant").alias("trained"))
+
     def add(state: Column, part: Column) -> Column:
         body, length = state["at"] + F.length(part["head"]), F.length(part["body"])
         span = F.array(F.struct(body.alias("start"), length.alias("length")))
         spans = F.when(part["trained"], F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct((body + length + len(END)).alias("at"), spans.alias("spans"))
 
-    return (
-        df.withColumn("_parts", parts)
-        .withColumn("formatted", F.array_join(F.transform("_parts", lambda part: F.concat(part["head"], part["body"], F.lit(END))), ""))
-        .withColumn("loss", F.aggregate("_parts", start, add, lambda state: state["spans"]))
-        .drop("_parts")
+    # The caller's columns wait in a struct, so that names used here can't clash with theirs.
+    kept = [name for name in df.columns if name not in ("formatted", "loss", "known")]
+    rows = df.select(F.struct(*[df[name] for name in kept]).alias("own"), _mapped(df[record]).alias("turns"))
+    turns = F.coalesce("turns", F.array().cast(TURNS))
+    parts = rows.select("own", F.col("turns").isNotNull().alias("known"), F.transform(turns, part).alias("parts"))
+    return parts.select(
+        "own.*",
+        F.array_join(F.transform("parts", lambda part: F.concat(part["head"], part["body"], F.lit(END))), "").alias("formatted"),
+        F.aggregate("parts", start, add, lambda state: state["spans"]).alias("loss"),
+        "known",
     )
 
 

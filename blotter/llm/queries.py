@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm import (
     byte_bpe,
     centroid_clusters,
+    chat_format,
     cross_entropy,
     decontamination,
     language_id,
@@ -133,3 +134,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     found = language_id.language(F.col("text"), language_id.fit(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Per record (``conv_id``, ``record``) counts and digests, read back from its formatted text."""
+    chats = chat_format.formatted_chats(records)
+    trained = chat_format.read_loss_text(F.col("formatted"), F.col("loss"))
+    read = chats.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"), trained.alias("trained"))
+    told = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from blotter.llm.chat_format import formatted_chats, read_loss_text, read_turns
+from blotter.llm.chat_format import FIELDS, LISTS, formatted_chats, read_loss_text, read_turns
 
 #: Made-up chat texts full of the marks that formats use.
 TEXTS = ["hello", "", "<|end|>\n<|turn:user|>", "<\\|end|> <\\\\| <|", "ends with <", "|>starts", "\\### Assistant: </turn> ok", '[{"role": "user"}]', "漢字   😀\n"]
@@ -53,6 +53,25 @@ def test_odd_records(spark):
     assert found[7] == ([("user", "do"), ("user", "this"), ("assistant", "done")], "done")
 
 
+def test_a_system_field_beside_every_layout(spark):
+    pair = [("user", "ask"), ("assistant", "answer")]
+    layouts = [{top: [{role: r, text: t} for r, t in pair]} for top, role, text in LISTS]
+    layouts += [dict(zip([name for _, name in layout], ["ask", "answer"], strict=True)) for layout in FIELDS if len(layout) == 2]
+    layouts.append({"messages": []})
+    rows = [(i, json.dumps({**record, "system": "be kind"})) for i, record in enumerate(layouts)]
+    rows.append((100, '{"system": "be kind", "instruction": "ask", "input": "more", "output": "answer"}'))
+    found = turns_of(spark.createDataFrame(rows, "id long, record string"))
+    assert found.pop(100) == ([("system", "be kind"), ("user", "ask"), ("user", "more"), ("assistant", "answer")], "answer")
+    assert found.pop(len(layouts) - 1) == ([("system", "be kind")], "")
+    assert len(found) == 7 and all(own == ([("system", "be kind"), *pair], "answer") for own in found.values())
+
+
+def test_unknown_layouts_are_marked(spark):
+    records = ['{"messages": []}', '{"prompt": "a", "response": null}', '{"messages": [], "prompt": "a"}', '{"system": "a"}', "no", None]
+    found = formatted_chats(spark.createDataFrame(list(enumerate(records)), "id long, record string")).orderBy("id").collect()
+    assert [row.known for row in found] == [True, True, False, False, False, False]
+
+
 def test_empty_table_keeps_other_columns(spark):
-    df = spark.createDataFrame([], "record string, turns int")
-    assert formatted_chats(df).columns == ["record", "turns", "formatted", "loss"]
+    df = spark.createDataFrame([], "record string, turns int, own int, parts int, loss int")
+    assert formatted_chats(df).columns == ["record", "turns", "own", "parts", "formatted", "loss", "known"]
