@@ -25,8 +25,9 @@ def validation_counts(incidents: DataFrame, codes: DataFrame) -> DataFrame:
 
     One pass over the incidents counts the row-level checks; the offence
     code list is joined first by exact code (it is a short reference list,
-    so the planner broadcasts it). Repeated rows need a second aggregate over
-    all columns: a group of k equal rows adds k - 1.
+    so the planner broadcasts it). Repeated rows need a second aggregate: a group
+    of k equal rows adds k - 1. Rows are told apart by two hashes, 128 bits, so that
+    these move and not the rows.
     """
     known = codes.select(F.col("iucr").alias("_code")).distinct().withColumn("_known", F.lit(True))
     rows = incidents.join(known, incidents["iucr"] == known["_code"], "left")
@@ -48,7 +49,10 @@ def validation_counts(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{name}', `{name}`" for name in checks)
     row_checks = counted.select(F.expr(f"stack({len(checks)}, {stack}) AS (check, failing)"), "total")
 
-    groups = incidents.groupBy(*incidents.columns).agg(F.count(F.lit(1)).alias("_k"))
+    # A hash passes over nulls, so where they are is hashed too.
+    values = [*incidents.columns, *[F.col(name).isNull() for name in incidents.columns]]
+    digests = [F.xxhash64(F.lit(seed), *values).alias(f"_digest{seed}") for seed in (1, 2)]
+    groups = incidents.select(*digests).groupBy("_digest1", "_digest2").agg(F.count(F.lit(1)).alias("_k"))
     repeats = groups.agg(
         F.lit("repeated_row").alias("check"),
         F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("failing"),

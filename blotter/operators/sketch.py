@@ -1,64 +1,18 @@
-"""Approximate heavy hitters in one bounded-memory pass (Misra-Gries).
+"""Approximate most frequent values in one bounded-memory pass.
 
-Each task keeps at most ``capacity`` counters. When a batch pushes the
-summary past that, every counter is lowered by the (capacity + 1)-th
-largest count and non-positive counters are dropped; each counter then
-under-counts its value by at most (task rows) / (capacity + 1). Summaries
-of all tasks are added up by value, so a value's estimate is at most
-N / (capacity + 1) below its true count and never above it. With the
-default capacity of 2,000 the error stays under 0.0005 * N, and the top-k
-by estimate contains every value whose count clears the k-th largest by
-more than twice that error.
+Spark's frequent-items sketch tracks at most ``tracked`` values in each task and merges
+the tasks' sketches. An estimate is off by at most about 3.5 / ``tracked`` of all rows:
+with the default, 0.00035 of them.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from blotter.operators.topk import top_k
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = np.sort(counts.to_numpy())[::-1][capacity]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarise(key: str, capacity: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[key].dropna().value_counts()
-            summary = summary.add(batch, fill_value=0).astype("int64")
-            summary = _prune(summary, capacity)
-        if len(summary):
-            yield pd.DataFrame({key: summary.index.astype(object), "approx_count": summary.to_numpy()})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
-    """Under-estimated counts of the frequent values of ``key`` (nulls ignored)."""
-    schema = T.StructType([df.select(key).schema[key], T.StructField("approx_count", T.LongType())])
-    partial = df.select(key).mapInPandas(_summarise(key, capacity), schema)
-    return partial.groupBy(key).agg(F.sum("approx_count").alias("approx_count"))
-
-
-def approx_top_values(df: DataFrame, key: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The ``k`` values with the largest approximate counts: key, approx_count."""
-    order = [F.desc("approx_count"), F.asc_nulls_last(key)]
-    return top_k(heavy_hitters(df, key, capacity), order, k).select(key, "approx_count")
 
 
-# Tasks run this module's per-partition functions without importing the
-# package, so executors need no copy of it on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def approx_top_values(df: DataFrame, key: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` values of ``key`` with the largest approximate counts: key, approx_count; nulls are ignored."""
+    values = df.select(F.col(key).alias("value")).where("value is not null")
+    top = values.agg(F.expr(f"approx_top_k(value, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top").alias(key, "approx_count"))

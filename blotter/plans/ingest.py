@@ -6,9 +6,9 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.prepare import prepare_incidents
-from blotter.plans.records import write_table
 from blotter.sources.export import parse_export_lines, quarantined, valid_rows
 from blotter.sources.incidents import load_incidents as load_prepared
 from blotter.storage import run_dir
@@ -18,19 +18,19 @@ log = logging.getLogger(__name__)
 
 
 def ingest_export(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows to ``out_dir/incidents`` and invalid lines to ``out_dir/quarantine``.
+    """Write valid rows and invalid lines as two partitions of one table in ``out_dir``; return both.
 
-    The parse runs once: classified lines are written together, partitioned
-    by their kind, and both tables are read back from storage.
+    The parse runs once and every line is written once. ``_kind=valid`` holds the incident
+    rows, ``_kind=invalid`` the lines set aside with their reasons; headers and blank lines
+    are left out.
     """
-    spark = lines.sparkSession
     parsed = parse_export_lines(lines)
-    staged = os.path.join(out_dir, "classified")
-    parsed.write.partitionBy("_kind").parquet(staged)
-    classified = spark.read.parquet(staged)
-    good = write_table(valid_rows(classified), os.path.join(out_dir, "incidents"))
-    bad = write_table(quarantined(classified), os.path.join(out_dir, "quarantine"))
-    return good, bad
+    path = os.path.join(out_dir, "export_lines")
+    # The text of a valid line is all in its typed columns.
+    kept = parsed.filter(F.col("_kind") != "skip").withColumn("line", F.when(F.col("_kind") == "invalid", F.col("line")))
+    kept.write.partitionBy("_kind").parquet(path)
+    classified = lines.sparkSession.read.schema(kept.schema).parquet(path)
+    return valid_rows(classified), quarantined(classified)
 
 
 def export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,23 @@
-"""Where and when incidents gather: recent activity around each one."""
+"""Where and when incidents gather: recent activity around each one, hot spots on the map, change over the years."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from blotter.functions import parse_incident_time
 from blotter.operators.activity import prior_activity
-from blotter.plans.descriptive import STRICT_TIME_SQL
+from blotter.operators.prepare import prepare_incidents
+from blotter.plans.descriptive import PREPARE_INCIDENTS_SQL, STRICT_TIME_SQL
+from blotter.storage import stored
 from blotter.tables import read_incidents
 
+#: Side of a map cell in feet.
+CELL_FEET = 1_000
+MODEL_COLUMNS = ("district", "primary_type", "hour", "domestic_str", "label")
+
 
 def recent_beat_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each incident, how many its beat had in the 7 and 30 days before, and the hours since the last.
@@ -21,6 +30,100 @@ def recent_beat_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hotspots(places: DataFrame, side: float = CELL_FEET) -> DataFrame:
+    """Cells of a square grid over ``x_coordinate`` and ``y_coordinate``, each with its Getis-Ord Gi* score.
+
+    ``incidents`` counts the cell's rows, ``nearby`` those of the cell and the eight around it.
+    A high ``z_score`` marks a hot spot, a low one a cold spot. It is null if all cells are
+    alike or all lie next to each other.
+    """
+    cell = [F.floor(F.col(f"{axis}_coordinate") / side).alias(f"cell_{axis}") for axis in "xy"]
+    cells = stored(places.groupBy(*cell).agg(F.count("*").alias("incidents")), "map_cells")
+    n, total, squares = cells.agg(F.count("*"), F.sum("incidents"), F.sum(F.col("incidents").cast("decimal(38,0)") ** 2)).first()
+    # A cell adds to the sums of all nine cells around it; sums where no cell is are dropped.
+    steps = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in (-1, 0, 1) for y in (-1, 0, 1)])
+    itself = (F.col("step.x") == 0) & (F.col("step.y") == 0)
+    around = (
+        cells.withColumn("step", F.explode(steps))
+        .groupBy((F.col("cell_x") + F.col("step.x")).alias("cell_x"), (F.col("cell_y") + F.col("step.y")).alias("cell_y"))
+        .agg(F.max(F.when(itself, F.col("incidents"))).alias("incidents"), F.sum("incidents").alias("nearby"), F.count("*").alias("k"))
+        .where("incidents is not null")
+    )
+    mean, spread = (total / n, math.sqrt(max(n * int(squares) - total**2, 0)) / n) if n else (0.0, 0.0)
+    expected = F.lit(spread) * F.sqrt((n * F.col("k") - F.col("k") * F.col("k")) / F.lit(max(n - 1, 1)))
+    return around.select("cell_x", "cell_y", "incidents", "nearby", F.try_divide(F.col("nearby") - F.col("k") * F.lit(mean), expected).alias("z_score"))
+
+
+def hotspot_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in the city incidents cluster beyond chance; repeats and versions at one place count once."""
+    x, y = F.col("x_coordinate"), F.col("y_coordinate")
+    placed = read_incidents(spark, tables_dir).where(x.isNotNull() & y.isNotNull() & ~((x == 0) & (y == 0)))
+    return hotspots(placed.select("record_id", "x_coordinate", "y_coordinate").distinct())
+
+
+def yearly_drift(prepared: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
+    """How far each year's values of each of ``columns`` depart from those of all earlier years.
+
+    ``divergence`` is the Jensen-Shannon divergence in bits, 0 for equal shares and 1 for no
+    common value; ``unseen_rows`` have a value that no earlier year has.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value")) for name in columns]))
+    counted = (
+        prepared.where("year is not null").select("year", values.alias("own")).groupBy("year", "own.feature", "own.value").agg(F.count("*").alias("rows"))
+    )
+    # From here on there is a row for each year and value, not for each incident.
+    earlier_years = Window.partitionBy("feature", "value").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    seen = stored(counted.withColumn("earlier", F.coalesce(F.sum("rows").over(earlier_years), F.lit(0))), "yearly_values")
+    before = Window.partitionBy("feature").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    totals = seen.groupBy("year", "feature").agg(F.sum("rows").alias("year_rows")).withColumn("earlier_rows", F.sum("year_rows").over(before))
+    p, q = F.col("earlier") / F.col("earlier_rows"), F.col("rows") / F.col("year_rows")
+    middle = (p + q) / 2
+    shared = F.when(F.col("earlier") > 0, p / 2 * F.log2(p / middle)).otherwise(0.0) + q / 2 * F.log2(q / middle)
+    # Values that the year lacks add half their share of the earlier rows.
+    lacking = (F.first("earlier_rows") - F.sum("earlier")) / F.first("earlier_rows") / 2
+    drift = seen.join(totals.where("earlier_rows is not null"), ["year", "feature"]).groupBy("year", "feature")
+    return drift.agg(
+        F.first("earlier_rows").alias("earlier_rows"),
+        F.first("year_rows").alias("year_rows"),
+        F.sum(F.when(F.col("earlier") == 0, F.col("rows")).otherwise(0)).alias("unseen_rows"),
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.sum(shared) + lacking)).alias("divergence"),
+    )
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When an arrest model needs retraining: the drift of its inputs and of the outcome by year."""
+    return yearly_drift(prepare_incidents(read_incidents(spark, tables_dir)))
+
+
+HOTSPOT_MAP_SQL = """
+WITH i AS (SELECT DISTINCT record_id, x_coordinate AS x, y_coordinate AS y FROM incident_reports
+           WHERE x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL AND NOT (x_coordinate = 0 AND y_coordinate = 0)),
+c AS (SELECT CAST(floor(x / 1000) AS BIGINT) AS cell_x, CAST(floor(y / 1000) AS BIGINT) AS cell_y, COUNT(*) AS incidents FROM i GROUP BY 1, 2),
+t AS (SELECT COUNT(*) AS n, AVG(incidents) AS m, STDDEV_POP(incidents) AS s FROM c),
+a AS (SELECT a.cell_x, a.cell_y, a.incidents, CAST(SUM(b.incidents) AS BIGINT) AS nearby, COUNT(*) AS k
+      FROM c a JOIN c b ON abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1 GROUP BY 1, 2, 3)
+SELECT cell_x, cell_y, incidents, nearby,
+       CASE WHEN n > 1 AND s > 0 AND n > k THEN (nearby - k * m) / (s * sqrt((n * k - k * k) / (n - 1.0))) END AS z_score
+FROM a, t
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH p AS ({PREPARE_INCIDENTS_SQL}),
+f AS (
+  SELECT year, unnest([{", ".join(f"'{name}'" for name in MODEL_COLUMNS)}]) AS feature,
+         unnest([{", ".join(f"CAST({name} AS VARCHAR)" for name in MODEL_COLUMNS)}]) AS value FROM p WHERE year IS NOT NULL
+), y AS (SELECT DISTINCT year FROM f),
+v AS (
+  SELECT y.year, feature, value, COUNT(*) FILTER (WHERE f.year < y.year) AS a, COUNT(*) FILTER (WHERE f.year = y.year) AS b
+  FROM y JOIN f ON f.year <= y.year GROUP BY 1, 2, 3
+), s AS (SELECT *, SUM(a) OVER w AS n_a, SUM(b) OVER w AS n_b FROM v WINDOW w AS (PARTITION BY year, feature)),
+q AS (SELECT *, a / n_a AS p, b / n_b AS q FROM s WHERE n_a > 0)
+SELECT year, feature, CAST(n_a AS BIGINT) AS earlier_rows, CAST(n_b AS BIGINT) AS year_rows,
+       CAST(COALESCE(SUM(b) FILTER (WHERE a = 0), 0) AS BIGINT) AS unseen_rows,
+       SUM(CASE WHEN p > 0 THEN p / 2 * log2(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q / 2 * log2(2 * q / (p + q)) ELSE 0 END) AS divergence
+FROM q GROUP BY year, feature, n_a, n_b
+"""
+
 RECENT_BEAT_ACTIVITY_SQL = f"""
 WITH i AS (SELECT DISTINCT record_id, beat, {STRICT_TIME_SQL} AS occurred_at FROM incident_reports)
 SELECT record_id, beat, occurred_at,

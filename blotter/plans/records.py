@@ -7,8 +7,11 @@ work starts from stored data rather than a long lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions import parse_incident_time
+from blotter.operators.history import record_history
 from blotter.plans.descriptive import STRICT_TIME_SQL
 from blotter.operators.quality import offense_code_issues, revision_feed_checks, validation_counts
 from blotter.operators.sketch import approx_top_values
@@ -57,6 +60,48 @@ def revision_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision_feed_checks(read_table(spark, tables_dir, "report_revisions"), read_incidents(spark, tables_dir))
 
 
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every incident, written to a history table: reports can be taken as of any past moment."""
+    base = latest_version(read_incidents(spark, tables_dir))
+    history = record_history(base, read_table(spark, tables_dir, "report_revisions"))
+    return write_table(history, run_dir(spark, "incident_history"))
+
+
+def clean_incidents(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Incidents with parsed time and one spelling of category, place and offence code.
+
+    Texts lose surrounding spaces and become upper case, blank ones null; codes get
+    their leading zeros back. Only a missing category is taken from the code list.
+    """
+
+    def tidy(name: str) -> Column:
+        text = F.upper(F.trim(name))
+        return F.when(text != "", text)
+
+    code = tidy("iucr")
+    padded = F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code)
+    types = codes.groupBy(F.col("iucr").alias("_code")).agg(F.min("primary_type").alias("_type"))
+    rows = incidents.withColumns({"occurred_at": parse_incident_time("date_text"), "iucr": padded})
+    return rows.join(types, F.col("iucr") == F.col("_code"), "left").select(
+        "record_id",
+        "occurred_at",
+        "iucr",
+        F.coalesce(tidy("primary_type"), "_type").alias("primary_type"),
+        tidy("location_description").alias("location_description"),
+        "arrest",
+        "domestic",
+        "district",
+        "beat",
+        "year",
+    )
+
+
+def clean_incident_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table that analyses start from: one cleaned row per incident, written to the shared folder."""
+    current = latest_version(read_incidents(spark, tables_dir))
+    return write_table(clean_incidents(current, read_table(spark, tables_dir, "offense_codes")), run_dir(spark, "clean_incidents"))
+
+
 def approx_top_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return approx_top_values(read_incidents(spark, tables_dir), "primary_type", k)
 
@@ -102,6 +147,19 @@ FROM base b LEFT JOIN eff e ON b.record_id = e.record_id
 WHERE NOT COALESCE(e.deleted, false)
 """
 
+CLEAN_INCIDENT_TABLE_SQL = f"""
+WITH b AS (
+  SELECT *, NULLIF(upper(trim(iucr)), '') AS code FROM ({LATEST_INCIDENT_VERSION_SQL})
+), c AS (
+  SELECT *, CASE WHEN length(code) < 4 THEN lpad(code, 4, '0') ELSE code END AS repaired FROM b
+)
+SELECT c.record_id, {STRICT_TIME_SQL} AS occurred_at, repaired AS iucr,
+       COALESCE(NULLIF(upper(trim(c.primary_type)), ''),
+                (SELECT min(o.primary_type) FROM offense_codes o WHERE o.iucr = c.repaired)) AS primary_type,
+       NULLIF(upper(trim(location_description)), '') AS location_description, arrest, domestic, district, beat, year
+FROM c
+"""
+
 _TIME_SQL = STRICT_TIME_SQL
 INCIDENT_VALIDATION_SQL = f"""
 WITH r AS (SELECT *, {_TIME_SQL} AS _ts FROM incident_reports),

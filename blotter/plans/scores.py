@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import auc as roc
 from blotter.operators import metrics as m
+from blotter.operators.calibration import calibration
 from blotter.operators.versions import latest_version
 from blotter.plans.records import write_table
 from blotter.storage import run_dir
@@ -76,6 +77,14 @@ def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roc.threshold_curve(_scores(spark, tables_dir), ["model_name"])
 
 
+def calibrated_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each model and score, the arrest probability that the score stands for.
+
+    The fitted function of each model is kept in the run's folder, for later scores.
+    """
+    return calibration(_scores(spark, tables_dir), run_dir(spark, "calibration"))
+
+
 def metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and AUC per (model, district of the incident's current version)."""
     current = latest_version(read_incidents(spark, tables_dir)).select("record_id", "district")

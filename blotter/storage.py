@@ -73,3 +73,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write has finished, sorted; none if there is no ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(folder.getName() for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from blotter.functions import parse_incident_time
 from blotter.operators.prepare import prepare_incidents
 from blotter.operators.versions import REVISED_FIELDS, latest_version, revision_effects
+from blotter.plans.modelling import default_models, encode_split, fit_model, prepared_incidents
 from blotter.sources.export import parse_export_lines, quarantined, valid_rows
-from blotter.storage import path_exists, run_dir
-from blotter.streaming.sink import compact, keyed_log, read_latest, read_log, run_available, stream_table
+from blotter.storage import path_exists, run_dir, stored
+from blotter.streaming.sink import compact, keyed_log, publish, read_latest, read_log, read_version, run_available, stream_table
 from blotter.tables import read_incidents
 
 
@@ -84,46 +85,46 @@ def streaming_daily_counts(spark: SparkSession, tables_dir: str, delay: str = "3
     return _run_keyed(spark, stream, ["day"], "stream_daily_counts", out_dir)
 
 
+CURRENT_SCHEMA = (
+    "record_id long, arrest boolean, domestic boolean, primary_type string, location_description string, district int, last_revision_id long"
+)
+
+
 def upsert_revisions(spark: SparkSession, base: DataFrame, revisions: DataFrame, root: str) -> DataFrame:
     """Apply a revision stream to ``base`` rows continuously; return the current rows.
 
     The stream keeps each record's net revision effect as state (an
     order-insensitive aggregate, so out-of-order arrival and redelivered
     revisions change nothing). After every micro-batch the changed records
-    are merged with their base rows and written to the batch log; deleted
-    records are written as tombstones. Revisions of unknown records are
-    dropped by the inner join with the base.
+    are merged with their base rows, the others are taken from the version before, and
+    both are written as the new version of the current table; ``current_incidents``
+    reads it at any time. Revisions of unknown records are dropped by the inner join
+    with the base. A batch writes the whole table, so triggers should be minutes apart.
     """
     base_path = os.path.join(root, "base")
     if not path_exists(spark, os.path.join(base_path, "_SUCCESS")):
         base.write.mode("overwrite").parquet(base_path)
     stored_base = spark.read.schema(base.schema).parquet(base_path)
-    log_path = os.path.join(root, "merged")
-    effects = revision_effects(revisions)
-
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        joined = stored_base.join(batch, on="record_id", how="inner")
-        cols = [F.col("record_id")]
-        for c in REVISED_FIELDS:
-            cols.append(F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c))
-        return joined.select(*cols, "last_revision_id", F.col("_deleted"))
-
-    writer = effects.writeStream.outputMode("update").foreachBatch(keyed_log(log_path, merge))
+    unrevised = stored_base.select("record_id", *REVISED_FIELDS, F.lit(None).cast("bigint").alias("last_revision_id"))
+    versions = os.path.join(root, "current")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = stored(batch, "revised_records")  # the stream's state is read once
+        fields = [F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) for c in REVISED_FIELDS]
+        revised = stored_base.join(changed.filter(~F.col("_deleted")), "record_id").select("record_id", *fields, "last_revision_id")
+        before = read_version(spark, versions, CURRENT_SCHEMA, before=batch_id)
+        untouched = (unrevised if before is None else before).join(changed.select("record_id"), "record_id", "left_anti")
+        publish(untouched.unionByName(revised), versions, batch_id)
+
+    writer = revision_effects(revisions).writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, os.path.join(root, "checkpoint"))
-    return compact(spark, current_rows(spark, stored_base, log_path), os.path.join(root, "current"))
+    current = current_incidents(spark, root)
+    return unrevised if current is None else current
 
 
-def current_rows(spark: SparkSession, base: DataFrame, log_path: str) -> DataFrame:
-    """Base rows overlaid with the latest merged rows; tombstoned records removed."""
-    fields = ["record_id", *REVISED_FIELDS]
-    if not path_exists(spark, log_path):
-        return base.select(*fields, F.lit(None).cast("bigint").alias("last_revision_id"))
-    merged = read_latest(spark, log_path, ["record_id"])
-    untouched = base.join(merged.select("record_id"), on="record_id", how="left_anti").select(
-        *fields, F.lit(None).cast("bigint").alias("last_revision_id")
-    )
-    revised = merged.filter(~F.col("_deleted")).select(*fields, "last_revision_id")
-    return untouched.unionByName(revised)
+def current_incidents(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table of ``upsert_revisions``, also while it runs or after it was stopped; None before the first batch."""
+    return read_version(spark, os.path.join(root, "current"), CURRENT_SCHEMA)
 
 
 def streaming_revision_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,9 +155,9 @@ def ingest_export_stream(spark: SparkSession, lines: DataFrame, root: str) -> tu
     return read_log(spark, incidents).drop("_batch"), read_log(spark, quarantine).drop("_batch")
 
 
-def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_export_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     lines = stream_table(spark, tables_dir, "export_lines")
-    good, _ = ingest_export_stream(spark, lines, run_dir(spark, "stream_export_ingest"))
+    good, _ = ingest_export_stream(spark, lines, out_dir or run_dir(spark, "stream_export_ingest"))
     return good
 
 
@@ -179,21 +180,21 @@ def score_stream(spark: SparkSession, incidents: DataFrame, model_path: str, roo
     return spark.read.parquet(out)
 
 
-def streaming_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the forest on the training split, save it, then score the incident stream."""
-    from blotter.operators import features as fx
-    from blotter.plans.modelling import default_models, prepared_incidents
-
-    root = run_dir(spark, "stream_scoring")
-    train, test = fx.train_test_split(prepared_incidents(spark, tables_dir))
+def save_forest(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Fit the forest on the training split and save it with its dictionaries."""
+    split = encode_split(prepared_incidents(spark, tables_dir))
     try:
-        stages = fx.fit_features(train)
-        spec = next(s for s in default_models() if s.name == "forest")
-        encoded = stages.transform(train)
-        forest = spec.build(fx.category_count(stages)).fit(encoded)
-        model_path = os.path.join(root, "model")
-        PipelineModel(stages=[*stages.stages, forest]).save(model_path)
+        spec = next(own for own in default_models() if own.name == "forest")
+        forest = fit_model(spec, split).model
+        PipelineModel(stages=[*split.feature_model.stages, forest]).save(path)
     finally:
-        train.unpersist()
-        test.unpersist()
+        split.release()
+
+
+def streaming_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score arriving incidents by the forest saved under ``out_dir``, which the first run fits."""
+    root = out_dir or run_dir(spark, "stream_scoring")
+    model_path = os.path.join(root, "model")
+    if not path_exists(spark, model_path):
+        save_forest(spark, tables_dir, model_path)
     return score_stream(spark, stream_table(spark, tables_dir, "incident_reports"), model_path, root)

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.storage import is_file
+from blotter.storage import finished_folders, is_file
 from blotter.tables import SCHEMAS, table_path
 
 BATCH_COL = "_batch"
@@ -72,6 +72,21 @@ def compact(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(current.schema).parquet(path)
 
 
+def publish(table: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``table`` as the version of a batch under ``path``.
+
+    A version counts from the moment its write is finished, so readers see the last
+    whole version at any time. A replayed batch writes another folder with the same rows.
+    """
+    table.write.parquet(os.path.join(path, f"{batch_id:012d}-{uuid.uuid4().hex}"))
+
+
+def read_version(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
+    """The latest version under ``path``, or the latest from before a batch; None if there is none."""
+    names = [name for name in finished_folders(spark, path) if before is None or int(name.split("-")[0]) < before]
+    return spark.read.schema(schema).parquet(os.path.join(path, names[-1])) if names else None
+
+
 def run_available(writer, checkpoint: str):
     """Run a streaming query over everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

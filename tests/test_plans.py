@@ -49,3 +49,10 @@ def test_no_pairwise_joins_in_roc(spark, sf01):
     for df in (exact_auc(scores, ["model_name"]), binned_auc(scores, ["model_name"])):
         plan = plan_text(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_rows_are_counted_without_moving_rows(spark, sf01):
+    from blotter.plans.records import incident_validation
+
+    exchanges = [line for line in plan_text(incident_validation(spark, sf01)).split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("case_number" in line or "latitude" in line for line in exchanges)

@@ -51,6 +51,9 @@ CASES = {
     "compare_models": (S.compare_models, S.COMPARE_MODELS_SQL),
     "best_model": (S.best_model, S.BEST_MODEL_SQL),
     "threshold_curve": (S.threshold_curve, S.THRESHOLD_CURVE_SQL),
+    "hotspot_map": (P.hotspot_map, P.HOTSPOT_MAP_SQL),
+    "feature_drift": (P.feature_drift, P.FEATURE_DRIFT_SQL),
+    "clean_incident_table": (R.clean_incident_table, R.CLEAN_INCIDENT_TABLE_SQL),
     "recent_beat_activity": (P.recent_beat_activity, P.RECENT_BEAT_ACTIVITY_SQL),
     "metrics_by_district": (S.metrics_by_district, R.METRICS_BY_DISTRICT_SQL),
     "latest_incident_version": (R.latest_incident_version, R.LATEST_INCIDENT_VERSION_SQL),

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from blotter.operators.sketch import approx_top_values, heavy_hitters
+from blotter.operators.sketch import approx_top_values
 
 
 def test_heavy_hitters_within_bound(spark):
@@ -16,11 +16,8 @@ def test_heavy_hitters_within_bound(spark):
     true = {}
     for v in values:
         true[v] = true.get(v, 0) + 1
-    est = {r.k: r.approx_count for r in heavy_hitters(df, "k", capacity=200).collect()}
-    for v, c in est.items():
-        assert 0 <= true[v] - c <= n / 201 + 1e-9
     k = 10
-    top = approx_top_values(df, "k", k=k, capacity=2000).collect()
+    top = approx_top_values(df, "k", k=k).collect()
     t = sorted(true.values(), reverse=True)[k - 1]
     got = {r.k for r in top}
     assert len(top) <= k

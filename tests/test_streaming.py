@@ -1,9 +1,11 @@
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import arrest_rates
-from blotter.streaming.jobs import running_type_counts, running_type_rates, upsert_revisions
+from blotter.streaming.jobs import current_incidents, running_type_counts, running_type_rates, upsert_revisions
 from blotter.streaming.sink import keyed_log, read_latest, run_available
 from blotter.operators.versions import apply_revisions, latest_version
 from blotter.tables import INCIDENT_SCHEMA, REVISION_SCHEMA, read_incidents, read_table
@@ -66,6 +68,29 @@ def test_streaming_upsert_matches_batch_under_reordering(spark, sf001, tmp_path)
     assert rows_of(got.select(*fields)) == rows_of(expected)
 
 
+def test_current_table_changes_after_each_batch(spark, tmp_path):
+    """Also a version whose write was cut off does no harm."""
+    schema, root = "record_id long, arrest boolean, domestic boolean, primary_type string, location_description string, district int", str(tmp_path / "run")
+    base = spark.createDataFrame([(i, False, False, "THEFT", "STREET", i) for i in range(4)], schema)
+    at = [datetime(2024, 1, day) for day in range(1, 5)]
+    feed = [
+        [(1, 0, at[1], at[1], "update", True, None, None, None, None), (2, 1, at[0], at[1], "delete", None, None, None, None, None)],
+        [(3, 0, at[0], at[2], "update", False, None, "FRAUD", None, None), (4, 9, at[0], at[2], "update", True, None, None, None, None)],
+        [(1, 0, at[1], at[3], "update", True, None, None, None, None), (5, 1, at[3], at[3], "update", True, None, None, None, None)],
+    ]
+    (tmp_path / "feed").mkdir()
+    stream = spark.readStream.schema(REVISION_SCHEMA).option("recursiveFileLookup", "true").parquet(str(tmp_path / "feed"))
+    wanted = [(True, "THEFT", 1), (True, "FRAUD", 1), (True, "FRAUD", 1)]
+    for i, rows in enumerate(feed):
+        spark.createDataFrame(rows, REVISION_SCHEMA).write.parquet(str(tmp_path / "feed" / str(i)))
+        upsert_revisions(spark, base, stream, root)
+        (tmp_path / "run" / "current" / f"{i + 1:012d}-cut-off").mkdir()
+        current = {row.record_id: row for row in current_incidents(spark, root).collect()}
+        assert current.keys() == {0, 2, 3}
+        assert (current[0].arrest, current[0].primary_type, current[0].last_revision_id) == wanted[i]
+        assert current[2].last_revision_id is None and current[2].district == 2
+
+
 def test_export_stream_ingests_each_file_once(spark, sf001, tmp_path):
     from blotter.sources.export import ingest_lines
     from blotter.streaming.jobs import ingest_export_stream
@@ -89,6 +114,13 @@ def test_export_stream_ingests_each_file_once(spark, sf001, tmp_path):
     assert rows_of(bad) == rows_of(batch_bad)
 
 
+def test_jobs_go_on_where_they_stopped(spark, sf001, tmp_path):
+    from blotter.streaming.jobs import streaming_export_ingest
+
+    first = rows_of(streaming_export_ingest(spark, sf001, str(tmp_path / "run")))
+    assert first and rows_of(streaming_export_ingest(spark, sf001, str(tmp_path / "run"))) == first
+
+
 def test_daily_counts_keep_rows_within_the_watermark(spark, tmp_path):
     from blotter.streaming.jobs import daily_counts
 
@@ -113,6 +145,7 @@ def test_daily_counts_keep_rows_within_the_watermark(spark, tmp_path):
 def test_stream_scoring_matches_batch_scoring(spark, sf001, tmp_path):
     from pyspark.ml import PipelineModel
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
 
     from blotter.operators import features as fx
     from blotter.operators.prepare import prepare_incidents
@@ -131,6 +164,8 @@ def test_stream_scoring_matches_batch_scoring(spark, sf001, tmp_path):
         .option("recursiveFileLookup", "true").parquet(src)
     got = score_stream(spark, stream, path, str(tmp_path / "run"))
     batch = PipelineModel.load(path).transform(prepared)
-    assert got.count() == batch.count() == prepared.count()
-    r = got.agg(F.min("probability"), F.max("probability")).first()
-    assert 0.0 <= r[0] <= r[1] <= 1.0
+    p_arrest = vector_to_array("probability")[1].alias("probability")
+    found, wanted = (sorted(map(tuple, df.collect())) for df in (got, batch.select("record_id", p_arrest, "prediction")))
+    assert len(found) == prepared.count()
+    assert [(key, prediction) for key, _, prediction in found] == [(key, prediction) for key, _, prediction in wanted]
+    assert [score for _, score, _ in found] == pytest.approx([score for _, score, _ in wanted])
