@@ -14,10 +14,14 @@ Counts meet the texts in a shuffle. Each pair goes, with its text's number, to t
 bucket of one of its words; there it is counted and its loss is known. Buckets
 grow in number with the corpus, not in size. The most frequent words would
 overfill theirs, so their counts, and those of pairs of two of them, go to every
-task instead, and such a pair goes to the bucket of its rarer word or to none.
+task instead, and such a pair goes to the bucket of its rarer word or to none. Other
+words with more than ``HEAVY`` occurrences are dealt by pair: each pair has its own bucket, and
+only the word's own count goes to every task.
 
 Null and empty texts have no words and a difference of zero. A corpus without
-target rows has a uniform target model.
+target rows has a uniform target model. Repeated rows count and are scored each; an
+empty table gives an empty result. Of the input only the text, the key and the target are
+read. A long text takes about 100 bytes of memory a word in one task.
 """
 
 from __future__ import annotations
@@ -40,8 +44,11 @@ PRIOR = 8.0
 #: Words handled at once in a task, and words of all texts for each bucket.
 CHUNK = 1_000_000
 BUCKET_WORDS = 2_000_000
+#: Occurrences from which a word doesn't have one bucket to itself.
+HEAVY = 500_000
 #: Set in every hash, so that smaller numbers are free for frequent words and text ends.
 HASHED = np.uint64(1 << 63)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: What a bucket's word is next to: a frequent word before it, one after it (from AFTER on), or an end of the text.
 AFTER, START, END = FREQUENT, 2 * FREQUENT, 2 * FREQUENT + 1
 
@@ -55,6 +62,17 @@ class Common:
     pairs: np.ndarray
     #: Words of each model plus the size of the vocabulary.
     mass: np.ndarray
+    #: Hashes and counts of the words that are dealt by pair.
+    heavy: np.ndarray
+    heavy_singles: np.ndarray
+
+    def heavy_places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are dealt by pair, and their places in ``heavy``."""
+        if not len(self.heavy):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.heavy, words), len(self.heavy) - 1)
+        found = np.flatnonzero(self.heavy[at] == words)
+        return found, at[found]
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Hashes of words, frequent ones replaced by their number."""
@@ -133,8 +151,12 @@ def _common(texts: DataFrame) -> tuple[Common, int]:
     top = sorted((row.word % (1 << 64), row.target, row.background) for row in words.orderBy(F.desc("background"), "word").limit(FREQUENT).collect())
     singles = np.zeros((2, FREQUENT), np.int64)
     singles[:, : len(top)] = np.array([row[1:] for row in top], np.int64).reshape(-1, 2).T
+    # At most one word for every ``HEAVY`` words of text.
+    heavy = sorted({(row.word % (1 << 64), row.target, row.background) for row in words.where(F.col("background") > HEAVY).collect()} - set(top))
+    heavy_singles = np.array([row[1:] for row in heavy], np.int64).reshape(-1, 2).T
     mass = np.array([(total.target or 0) + total.size, (total.background or 0) + total.size], np.float64)
-    common = Common(np.array([row[0] for row in top], np.uint64), singles, np.zeros((2, 0), np.int64), mass)
+    hashes, heavy_hashes = (np.array([row[0] for row in rows], np.uint64) for rows in (top, heavy))
+    common = Common(hashes, singles, np.zeros((2, 0), np.int64), mass, heavy_hashes, heavy_singles)
     shared = texts.sparkSession.sparkContext.broadcast(common)
     found = map_arrow(texts.select("text", "mark"), _count_common_pairs(shared), "pair long, target long, background long").groupBy("pair").agg(*sums).toArrow()
     common.pairs = np.zeros((2, FREQUENT * FREQUENT), np.int64)
@@ -188,10 +210,12 @@ def _deal(shared, buckets: int, schema: pa.Schema):
             others = np.concatenate([before[rare], words[led] + np.uint64(AFTER), np.full(len(last), END, np.uint64)])
             marked = owner * np.uint32(4) + np.repeat(part["mark"].to_numpy(zero_copy_only=False), lengths).astype(np.uint32)
             texts = np.concatenate([marked[rare], marked[led], marked[last]])
-            order = np.argsort(keys, kind="stable")
-            keys, others, texts = keys[order], others[order], texts[order]
-            # Buckets are ranges of the hash, so sorted keys lie bucket by bucket.
-            bucket = ((keys - HASHED) >> np.uint64(31)) * np.uint64(buckets) >> np.uint64(32)
+            dealt, (heavy, _) = keys.copy(), common.heavy_places(keys)
+            dealt[heavy] = (keys[heavy] ^ others[heavy] * MIX) * MIX | HASHED
+            order = np.argsort(dealt, kind="stable")
+            keys, others, texts, dealt = keys[order], others[order], texts[order], dealt[order]
+            # Buckets are ranges of the hash, so what is sorted by it lies bucket by bucket.
+            bucket = ((dealt - HASHED) >> np.uint64(31)) * np.uint64(buckets) >> np.uint64(32)
             edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
             rows = [(chunk % buckets, chunk, len(lengths), _packed(lengths, *sums), part["key"].to_pylist())]
             for start, end in zip(edges, edges[1:], strict=False):
@@ -211,9 +235,11 @@ def _bucket_losses(common: Common, keys: np.ndarray, others: np.ndarray, marks:
     pair = np.cumsum(new_key | (np.diff(others, prepend=others[:1]) != 0))
     after = (others >= AFTER) & (others < START)
     end, start = others == END, others == START
+    heavy, places = common.heavy_places(keys)
     losses = []
     for model, chosen in enumerate(_models(marks)):
         singles = np.bincount(key[chosen & ~after & ~end], minlength=key[-1] + 1)[key]
+        singles[heavy] = common.heavy_singles[model][places]
         seen = np.where(start, 0, np.bincount(pair[chosen], minlength=pair[-1] + 1)[pair])
         own = singles.copy()
         own[after] = common.singles[model][(others[after] - np.uint64(AFTER)).astype(np.int64)]

@@ -15,7 +15,10 @@ rejects most bad documents net of good ones is used, and among equals the mildes
 too few labels to prove anything has no cut-off and keeps its documents.
 
 Null and empty texts have no words and fail. Documents labelled twice with
-different answers don't count. A null stratum is a stratum of its own.
+different answers don't count. A null stratum is a stratum of its own; strata should be
+few, such as languages, since their cut-offs are part of the plan. Repeated rows are judged
+each, and an empty table stays empty. Columns named ``quality`` and ``kept`` are replaced. A
+long text takes about 20 times its size in one task.
 """
 
 from __future__ import annotations

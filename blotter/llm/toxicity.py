@@ -5,13 +5,14 @@ shows which words, and which beginnings of words, occur almost only in toxic
 texts; each is a lexicon voter. Pattern voters look at form: several different
 lexicon terms in one text, shouting, or none of all that.
 
-A generative label model estimates from the votes alone how often each voter fires
-on toxic and on clean texts. Voters that repeat each other (a word and its own
+A generative label model, which starts from the labels and then goes by the votes alone,
+estimates how often each voter fires on toxic and on clean texts. Voters that repeat each other (a word and its own
 beginning) are found by the correlation left once the label is known, and share
 one vote. The model's posterior for each text, not the label, then trains a
 linear classifier over the votes, which scores every document.
 
-Only texts are inputs of a score. Null and empty texts fire no lexicon voter and get
+Only texts are inputs of a score. Repeated rows score alike, and a long text takes about ten
+times its size in one task. Null and empty texts fire no lexicon voter and get
 the lowest score. Without toxic examples the classifier knows no terms and gives
 every text the same low score.
 """

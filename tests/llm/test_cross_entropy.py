@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import cross_entropy
 from blotter.llm.cross_entropy import PRIOR, cross_entropy_difference
+from blotter.llm.words import map_arrow
 
 
 def test_separates_unseen_texts(spark):
@@ -45,8 +47,10 @@ def expected_losses(rows):
     return found
 
 
-def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
+@pytest.mark.parametrize("heavy", [cross_entropy.HEAVY, 3])
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, heavy):
     monkeypatch.setattr(cross_entropy, "BUCKET_WORDS", 20_000)
+    monkeypatch.setattr(cross_entropy, "HEAVY", heavy)
     draw = random.Random(5)
     rows = []
     for i in range(500):
@@ -59,6 +63,22 @@ def test_every_word_and_pair_has_its_own_count(spark, monkeypatch):
         assert [row.target_loss, row.background_loss] == pytest.approx(expected[row.doc_id], abs=1e-9)
 
 
+def test_no_bucket_overflows_with_one_more_frequent_word(spark, monkeypatch):
+    """One word more is common than those whose pairs go to every task."""
+    monkeypatch.setattr(cross_entropy, "BUCKET_WORDS", 100)
+    monkeypatch.setattr(cross_entropy, "HEAVY", 50)
+    draw, words = random.Random(6), [f"w{i}" for i in range(cross_entropy.FREQUENT + 1)] * 150
+    draw.shuffle(words)
+    rows = [(i, bytearray(" ".join(words[i * 500 : i * 500 + 500]).encode()), 1) for i in range(len(words) // 500 + 1)]
+    texts = spark.createDataFrame(rows, "key long, text binary, mark int")
+    common, n_words = cross_entropy._common(texts)
+    fields = [("bucket", pa.int64()), ("chunk", pa.int64()), ("rows", pa.int64()), ("data", pa.binary()), ("keys", pa.list_(pa.int64()))]
+    deal = cross_entropy._deal(spark.sparkContext.broadcast(common), n_words // 100 + 1, pa.schema(fields))
+    dealt = map_arrow(texts, deal, "bucket long, chunk long, rows long, data binary, keys array<long>").where("keys is null")
+    assert len(common.heavy) == 1 and 150 < dealt.agg(F.sum("rows")).first()[0]
+    assert dealt.groupBy("bucket").agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()[0] < 200
+
+
 def test_odd_rows(odd_docs):
     marked = odd_docs.withColumn("target", F.lit(False))
     found = cross_entropy_difference(marked).collect()
