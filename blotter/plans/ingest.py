@@ -18,16 +18,16 @@ log = logging.getLogger(__name__)
 
 
 def ingest_export(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows and invalid lines as two partitions of one table in ``out_dir``; return both.
+    """Write valid rows and invalid lines as partitions of one table in ``out_dir``; return both.
 
     The parse runs once and every line is written once. ``_kind=valid`` holds the incident
-    rows, ``_kind=invalid`` the lines set aside with their reasons; headers and blank lines
-    are left out.
+    rows, ``_kind=invalid`` the lines set aside with their reasons and ``_kind=skip`` headers
+    and blank lines.
     """
     parsed = parse_export_lines(lines)
     path = os.path.join(out_dir, "export_lines")
     # The text of a valid line is all in its typed columns.
-    kept = parsed.filter(F.col("_kind") != "skip").withColumn("line", F.when(F.col("_kind") == "invalid", F.col("line")))
+    kept = parsed.withColumn("line", F.when(F.col("_kind") != "valid", F.col("line")))
     kept.write.partitionBy("_kind").parquet(path)
     classified = lines.sparkSession.read.schema(kept.schema).parquet(path)
     return valid_rows(classified), quarantined(classified)
