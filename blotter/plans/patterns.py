@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import parse_incident_time
-from blotter.operators.activity import prior_activity
+from blotter.operators.activity import DAY, prior_activity, wall_seconds
 from blotter.operators.prepare import prepare_incidents
 from blotter.plans.descriptive import PREPARE_INCIDENTS_SQL, STRICT_TIME_SQL
 from blotter.storage import stored
@@ -16,6 +17,7 @@ from blotter.tables import read_incidents
 
 #: Side of a map cell in feet.
 CELL_FEET = 1_000
+WEEK = 7 * DAY
 MODEL_COLUMNS = ("district", "primary_type", "hour", "domestic_str", "label")
 
 
@@ -61,6 +63,48 @@ def hotspot_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots(placed.select("record_id", "x_coordinate", "y_coordinate").distinct())
 
 
+def near_repeats(events: DataFrame, feet: float = 1_000, weeks: int = 8) -> DataFrame:
+    """Per category and week: how many events follow another of the category within ``feet`` of it.
+
+    ``events`` has ``record_id``, ``category``, ``occurred_at`` and both coordinates. Each event
+    looks for later ones in its own and the next stretch of ``weeks``, in its own map cell
+    and those around it; cells are as wide as the distance, so no other can hold one.
+    """
+    second, span = wall_seconds("occurred_at"), weeks * WEEK
+    placed = stored(
+        events.select(
+            "record_id", "category", second.alias("second"), F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"),
+            F.floor(F.col("x_coordinate") / feet).alias("cell_x"), F.floor(F.col("y_coordinate") / feet).alias("cell_y"),
+            F.floor(second / span).alias("stretch"),
+        ),
+        "placed_events",
+    )
+    steps = F.array(*[F.struct(*[F.lit(n).alias(name) for n, name in zip(own, "xyt", strict=True)]) for own in product((-1, 0, 1), (-1, 0, 1), (0, 1))])
+    looking = placed.withColumn("step", F.explode(steps)).select(
+        "category",
+        *[(F.col(name) + F.col(f"step.{axis}")).alias(name) for name, axis in (("cell_x", "x"), ("cell_y", "y"), ("stretch", "t"))],
+        *[F.col(name).alias(f"first_{name}") for name in ("record_id", "second", "x", "y")],
+    )
+    gap = F.col("second") - F.col("first_second")
+    apart = (F.col("x") - F.col("first_x")) ** 2 + (F.col("y") - F.col("first_y")) ** 2
+    follow_ups = (
+        looking.join(placed, ["category", "cell_x", "cell_y", "stretch"])
+        .where((gap > 0) & (gap <= span) & (apart <= feet**2) & (F.col("record_id") != F.col("first_record_id")))
+        .groupBy("category", F.ceil(gap / WEEK).cast("int").alias("week"))
+        .agg(F.count("*").alias("follow_ups"))
+    )
+    categories = placed.groupBy("category").agg(F.count("*").alias("incidents"))
+    every_week = categories.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    return every_week.join(follow_ups, ["category", "week"], "left").select("category", "week", "incidents", F.coalesce("follow_ups", F.lit(0)).alias("follow_ups"))
+
+
+def near_repeat_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether an incident raises the risk of another of its kind within 1,000 feet, week by week."""
+    category, x, y = F.upper(F.trim("primary_type")), F.col("x_coordinate"), F.col("y_coordinate")
+    timed = read_incidents(spark, tables_dir).select("record_id", category.alias("category"), parse_incident_time("date_text").alias("occurred_at"), x, y)
+    return near_repeats(timed.where((F.col("category") != "") & F.col("occurred_at").isNotNull() & x.isNotNull() & y.isNotNull() & ~((x == 0) & (y == 0))).distinct())
+
+
 def yearly_drift(prepared: DataFrame, columns=MODEL_COLUMNS) -> DataFrame:
     """How far each year's values of each of ``columns`` depart from those of all earlier years.
 
@@ -95,6 +139,22 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_drift(prepare_incidents(read_incidents(spark, tables_dir)))
 
 
+NEAR_REPEAT_CURVE_SQL = f"""
+WITH i AS (
+  SELECT DISTINCT record_id, upper(trim(primary_type)) AS category, {STRICT_TIME_SQL} AS t, x_coordinate AS x, y_coordinate AS y
+  FROM incident_reports
+), e AS (
+  SELECT * FROM i WHERE category <> '' AND t IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND NOT (x = 0 AND y = 0)
+), f AS (
+  SELECT a.category, CAST(ceil(date_diff('second', a.t, b.t) / 604800.0) AS INTEGER) AS week, COUNT(*) AS n
+  FROM e a JOIN e b ON a.category = b.category AND a.record_id <> b.record_id AND b.t > a.t AND b.t <= a.t + INTERVAL 56 DAY
+                       AND (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 1000000
+  GROUP BY 1, 2
+), c AS (SELECT category, COUNT(*) AS incidents FROM e GROUP BY category)
+SELECT c.category, CAST(w.week AS INTEGER) AS week, incidents, COALESCE(f.n, 0) AS follow_ups
+FROM c CROSS JOIN range(1, 9) w(week) LEFT JOIN f ON f.category = c.category AND f.week = w.week
+"""
+
 HOTSPOT_MAP_SQL = """
 WITH i AS (SELECT DISTINCT record_id, x_coordinate AS x, y_coordinate AS y FROM incident_reports
            WHERE x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL AND NOT (x_coordinate = 0 AND y_coordinate = 0)),

@@ -51,6 +51,7 @@ CASES = {
     "compare_models": (S.compare_models, S.COMPARE_MODELS_SQL),
     "best_model": (S.best_model, S.BEST_MODEL_SQL),
     "threshold_curve": (S.threshold_curve, S.THRESHOLD_CURVE_SQL),
+    "near_repeat_curve": (P.near_repeat_curve, P.NEAR_REPEAT_CURVE_SQL),
     "hotspot_map": (P.hotspot_map, P.HOTSPOT_MAP_SQL),
     "feature_drift": (P.feature_drift, P.FEATURE_DRIFT_SQL),
     "clean_incident_table": (R.clean_incident_table, R.CLEAN_INCIDENT_TABLE_SQL),
