@@ -119,6 +119,18 @@ class RankQueue:
         return rank, np.sort(np.concatenate(self.buckets.pop(rank)))
 
 
+class Joins(dict):
+    """Rank of the token that a pair makes, or None, looked up once for each pair that comes up."""
+
+    def __init__(self, pairs: np.ndarray, joined: np.ndarray):
+        self.pairs, self.joined = pairs, joined
+
+    def __missing__(self, pair: int) -> int | None:
+        at = self.pairs.searchsorted(pair)
+        found = self[pair] = int(self.joined[at]) if self.pairs[at] == pair and at < len(self.pairs) - 1 else None
+        return found
+
+
 class Codec:
     """One vocabulary in one Python worker."""
 
@@ -139,7 +151,6 @@ class Codec:
         left, right = np.divmod(self.pairs[:-1], self.none + 1)
         #: Tokens that can join a neighbour at a lower rank than their own.
         self.early = {int(token) for side in (left, right) for token in side[self.joined[:-1] < side]}
-        self.known_joins: dict[int, int] = {}
         #: Ids of stretches and of pre-tokens: a pre-token standing alone is a stretch with the same ids.
         self.known: dict[str, bytes] = {}
 
@@ -207,10 +218,7 @@ class Codec:
 
         Each bucket of the queue is a heap of positions, so that the leftmost comes first.
         """
-        none, width = self.none, self.none + 1
-        if not self.known_joins:
-            self.known_joins = dict(zip(self.pairs[:-1].tolist(), self.joined[:-1].tolist(), strict=True))
-        joins = self.known_joins
+        none, width, joins = self.none, self.none + 1, Joins(self.pairs, self.joined)
         ids = [*self.byte_ids[np.frombuffer(piece, np.uint8)].tolist(), none]
         n = len(piece)
         after, before = list(range(1, n + 2)), list(range(-1, n))
@@ -218,7 +226,7 @@ class Codec:
         words, top = [0] * ((none >> WORD_BITS) + 1), 0
 
         for at in range(n):
-            rank = joins.get(ids[at] * width + ids[at + 1])
+            rank = joins[ids[at] * width + ids[at + 1]]
             if rank is not None:
                 buckets.setdefault(rank, []).append(at)
         for rank in buckets:
@@ -233,7 +241,7 @@ class Codec:
             while bucket and lowest == rank:
                 at = heapq.heappop(bucket)
                 gone = after[at]
-                if ids[at] == none or joins.get(ids[at] * width + ids[gone]) != rank:
+                if ids[at] == none or joins[ids[at] * width + ids[gone]] != rank:
                     continue
                 end = after[gone]
                 ids[at], ids[gone] = rank, none
@@ -243,7 +251,7 @@ class Codec:
                 for left, right in ((before[at], at), (at, end)):
                     if left < 0 or right >= n:
                         continue
-                    new = joins.get(ids[left] * width + ids[right])
+                    new = joins[ids[left] * width + ids[right]]
                     if new is None:
                         continue
                     waiting = buckets.setdefault(new, [])
