@@ -35,7 +35,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from blotter.llm.words import arrow_udf
 

@@ -35,7 +35,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.words import map_arrow, map_groups, stored, utf8
+from blotter.llm.words import map_arrow, map_groups, utf8
+from blotter.storage import stored
 
 #: Words whose counts go to every task.
 FREQUENT = 1024

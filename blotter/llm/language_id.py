@@ -30,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.words import arrow_udf, map_arrow, stored
+from blotter.llm.words import arrow_udf, map_arrow
+from blotter.storage import stored
 
 UNKNOWN = "und"
 LONGEST = 3

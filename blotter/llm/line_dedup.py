@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.words import arrow_udf, map_arrow, map_groups, stored, utf8
+from blotter.llm.words import arrow_udf, map_arrow, map_groups, utf8
+from blotter.storage import stored
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: Bytes that continue a code point in UTF-8.

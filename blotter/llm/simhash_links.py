@@ -36,7 +36,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.words import arrow_udf, map_groups, stored, utf8
+from blotter.llm.words import arrow_udf, map_groups, utf8
+from blotter.storage import stored
 
 HASH_SEED = 42
 N_PIVOTS = 16

@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.words import map_arrow, map_groups, stored
+from blotter.llm.words import map_arrow, map_groups
+from blotter.storage import stored
 
 #: Words are runs of ASCII letters and of the letters of Western European languages.
 RUNS = re.compile("[A-Za-z\u00C0-\u00FF]+")

@@ -15,8 +15,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.storage import run_dir
-
 _sent: set[str] = set()
 
 
@@ -65,17 +63,6 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Later jobs then start from the stored rows even if executors are lost, and
-    the planner knows their size.
-    """
-    path = os.path.join(run_dir(df.sparkSession, job), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_vocabulary(path: str) -> bytes:
     """A rank file of a byte-level BPE vocabulary: one base64 token and its rank per line."""
     with open(path, "rb") as file:

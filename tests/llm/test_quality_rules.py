@@ -1,10 +1,12 @@
 """Measures against direct counts; cut-offs keep their promise and need enough labels."""
 
+import math
 import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from blotter.llm.quality_rules import binomial_tail, controlled_cutoffs, judged, measured
+from blotter.llm.quality_rules import CUTOFFS, ERROR, MAX_FALSE_REJECTION, binomial_tail, controlled_cutoffs, judged, measured
 
 
 def brute(text):
@@ -36,6 +38,26 @@ def test_cutoff_needs_labels_and_spares_good_rows(spark):
     assert found == {"big": 4.0}
 
 
+def test_cutoffs_equal_exact_tests_of_each(spark):
+    """Every cut-off of every stratum is tried with exact fractions, and the best that holds is taken."""
+    draw = random.Random(3)
+    rows = [(name, round(draw.expovariate(rate), 3), draw.random() < good) for name, rate, good in (("a", 3, 0.9), ("b", 5, 0.7), (None, 9, 0.8)) for _ in range(900)]
+    rows += [(name, draw.uniform(2, 7), False) for name in ("a", "b", None) for _ in range(80)]
+    wanted = {}
+    for name in ("a", "b", None):
+        good, bad = ([badness for own, badness, fine in rows if own == name and fine is wanted_label] for wanted_label in (True, False))
+        safe = []
+        for cutoff in CUTOFFS:
+            lost = sum(badness > cutoff for badness in good)
+            rate = Fraction(MAX_FALSE_REJECTION)
+            tail = sum(math.comb(len(good), k) * rate**k * (1 - rate) ** (len(good) - k) for k in range(lost + 1))
+            if tail <= ERROR / (3 * len(CUTOFFS)):
+                safe.append((sum(badness > cutoff for badness in bad) - lost, cutoff))
+        if safe:
+            wanted[name] = max(safe)[1]
+    assert wanted and controlled_cutoffs(spark.createDataFrame(rows, "stratum string, badness double, good boolean")) == wanted
+
+
 def test_verdicts_on_odd_rows(spark, odd_docs):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (6, None)], "doc_id long, quality int")
     found = judged(odd_docs, labels)
