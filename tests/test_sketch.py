@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from blotter.operators.sketch import approx_top_values
 
 
