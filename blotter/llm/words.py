@@ -7,11 +7,14 @@ A word is a run of anything but the six ASCII white-space characters
 
 from __future__ import annotations
 
+import ctypes
 import os
 import tempfile
 import zipfile
+from functools import wraps
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +39,33 @@ def send_package() -> None:
     _sent.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since Python workers stay alive between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+    if trim is not None:
+        trim(0)
+
+
+def _releasing(function):
+    """``function`` that leaves its worker small."""
+
+    @wraps(function)
+    def run(*arguments):
+        try:
+            return function(*arguments)
+        finally:
+            release_memory()
+
+    return run
+
+
 def arrow_udf(returns: str):
     """``functions.arrow_udf`` for functions that use this package."""
 
     def wrap(function):
         send_package()
-        return F.arrow_udf(function, returns)
+        return F.arrow_udf(_releasing(function), returns)
 
     return wrap
 
@@ -49,13 +73,18 @@ def arrow_udf(returns: str):
 def map_arrow(df: DataFrame, function, schema) -> DataFrame:
     """``DataFrame.mapInArrow`` for functions that use this package."""
     send_package()
-    return df.mapInArrow(function, schema)
+
+    def run(batches):
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, key: str, function, schema) -> DataFrame:
     """``GroupedData.applyInArrow`` for functions that use this package."""
     send_package()
-    return df.groupBy(key).applyInArrow(function, schema)
+    return df.groupBy(key).applyInArrow(_releasing(function), schema)
 
 
 def utf8(text: Column | str) -> Column:
