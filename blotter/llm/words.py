@@ -84,7 +84,11 @@ def map_arrow(df: DataFrame, function, schema) -> DataFrame:
 def map_groups(df: DataFrame, key: str, function, schema) -> DataFrame:
     """``GroupedData.applyInArrow`` for functions that use this package."""
     send_package()
-    return df.groupBy(key).applyInArrow(_releasing(function), schema)
+
+    def run(table):
+        return _releasing(function)(table)
+
+    return df.groupBy(key).applyInArrow(run, schema)
 
 
 def utf8(text: Column | str) -> Column:
