@@ -70,10 +70,8 @@ def _named(role: str, text: str):
     return lambda turn: _turn(F.coalesce(names[turn[role]], turn[role]), turn[text])
 
 
-def _mapped(record: Column) -> Column:
-    """Turns of a JSON record, null if no mapping is declared for its layout."""
-    value = F.try_parse_json(record)
-    own = _fingerprint(_paths(value))
+def _mapped(value: Column, own: Column) -> Column:
+    """Turns of a record (variant) with the fingerprint ``own``, null if no mapping is declared for that."""
     layouts = []
     for top, role, text in LISTS:
         listed = F.try_variant_get(value, f"$.{top}", f"array<struct<`{role}`: string, `{text}`: string>>")
@@ -90,11 +88,6 @@ def _mapped(record: Column) -> Column:
     return turns
 
 
-def canonical_turns(record: Column) -> Column:
-    """Turns (array of role and text) of a JSON record in any declared layout."""
-    return F.coalesce(_mapped(record), F.array().cast(TURNS))
-
-
 def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
@@ -122,7 +115,10 @@ def formatted_chats(df: DataFrame, record: str = "record") -> DataFrame:
 
     # The caller's columns wait in a struct, so that names used here can't clash with theirs.
     kept = [name for name in df.columns if name not in ("formatted", "loss", "known")]
-    rows = df.select(F.struct(*[df[name] for name in kept]).alias("own"), _mapped(df[record]).alias("turns"))
+    # Records are parsed once and fingerprinted once, each in its own step.
+    parsed = df.select(F.struct(*[df[name] for name in kept]).alias("own"), F.try_parse_json(df[record]).alias("value"))
+    known = parsed.select("own", "value", _fingerprint(_paths(F.col("value"))).alias("layout"))
+    rows = known.select("own", _mapped(F.col("value"), F.col("layout")).alias("turns"))
     turns = F.coalesce("turns", F.array().cast(TURNS))
     parts = rows.select("own", F.col("turns").isNotNull().alias("known"), F.transform(turns, part).alias("parts"))
     return parts.select(
