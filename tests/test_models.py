@@ -66,6 +66,37 @@ def test_more_rows_get_more_fit_partitions(monkeypatch):
     assert M.fit_partitions(10**9) == 2 * M.fit_partitions(10**9 // 2) > M.LEAST_FIT_PARTITIONS
 
 
+def copied(prepared, times):
+    """The first rows of a table, each ``times`` over with a row key of its own."""
+    few = prepared.orderBy("record_id", M.fx.ROW_KEY).limit(100)
+    copies = few.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    return copies.withColumn(M.fx.ROW_KEY, F.xxhash64(M.fx.ROW_KEY, "_copy")).drop("_copy").cache()
+
+
+def test_fits_take_equal_rows_together_and_count_them_all(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "FIT_POINTS", 200)
+    split = M.encode_split(copied(M.prepared_incidents(spark, sf001), 50))
+    try:
+        points = split.train.agg(F.count("*"), F.sum(M.WEIGHT), F.max(M.WEIGHT)).first()
+        assert points[0] <= 200 + 100 < split.train_rows == points[1]
+        assert points[2] <= -(-split.train_rows // 200)
+    finally:
+        split.release()
+
+
+def test_boosted_trees_are_the_same_from_points_as_from_rows(spark, sf001, monkeypatch):
+    rows = copied(M.prepared_incidents(spark, sf001), 20)
+    stages = M.fx.fit_features(rows)
+    spec = M.ModelSpec("boosted", "boosted", dict(maxIter=3, maxDepth=3, maxBins=64, seed=42))
+    found = []
+    for most in (10**6, 100):
+        monkeypatch.setattr(M, "FIT_POINTS", most)
+        model = spec.build(64).setWeightCol(M.WEIGHT).fit(M.encoded_points(stages, rows, rows.count()))
+        scored = M.positive_probability(model.transform(stages.transform(rows)))
+        found.append([row.p_arrest for row in scored.orderBy("record_id", M.fx.ROW_KEY).collect()])
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_the_same_forest_however_the_rows_are_split(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "FIT_ROWS", 100)
     rows = M.prepared_incidents(spark, sf001)
