@@ -113,3 +113,9 @@ def test_evaluate_scores_row(spark):
     r = evaluate_scores(df).first()
     assert (r.tn, r.fp, r.fn, r.tp) == (1, 1, 1, 1)
     assert r.auc == pytest.approx(0.75) and r.accuracy == pytest.approx(0.5)
+
+
+def test_area_of_counted_rows(spark):
+    rows = spark.createDataFrame([(0, 0.2, 5), (1, 0.2, 1), (1, 0.7, 3), (0, 0.9, 2)], "label int, probability double, n long")
+    every = rows.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    assert exact_auc(rows, count_col="n").first().auc == exact_auc(every).first().auc != exact_auc(rows).first().auc

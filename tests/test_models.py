@@ -97,6 +97,14 @@ def test_boosted_trees_are_the_same_from_points_as_from_rows(spark, sf001, monke
     assert found[0] == pytest.approx(found[1])
 
 
+def test_search_scores_equal_rows_once(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(TU, "run_dir", lambda *_: str(tmp_path))
+    rows = copied(M.prepared_incidents(spark, sf001), 50)
+    assert len(TU.cross_validate_forest(rows, [(3, 2)]).fold_scores.collect()) == 3
+    stored = spark.read.parquet(str(tmp_path / "scores"))
+    assert stored.count() <= 3 * 100 and stored.agg(F.sum("rows")).first()[0] == rows.count()
+
+
 def test_the_same_forest_however_the_rows_are_split(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "FIT_ROWS", 100)
     rows = M.prepared_incidents(spark, sf001)
