@@ -12,13 +12,21 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import features as fx
-from blotter.plans.modelling import ModelSpec, default_models, holdout_metrics, positive_probability, prepared_incidents, spread, store_scores
+from blotter.plans.modelling import (
+    WEIGHT,
+    ModelSpec,
+    default_models,
+    encoded_points,
+    holdout_metrics,
+    positive_probability,
+    prepared_incidents,
+    store_scores,
+)
 from blotter.storage import run_dir, shared_dir
 
 log = logging.getLogger(__name__)
@@ -45,9 +53,9 @@ def _score_year(rows: DataFrame, year: int, train_rows: int, spec: ModelSpec, ca
     encoded_test = stages.transform(test)
     if not can_fit:
         return encoded_test.count()
-    encoded = spread(stages.transform(train), train_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = encoded_points(stages, train, train_rows)
     try:
-        model = spec.build(fx.category_count(stages)).fit(encoded)
+        model = spec.build(fx.category_count(stages)).setWeightCol(WEIGHT).fit(encoded)
     finally:
         encoded.unpersist()
     scored = positive_probability(model.transform(encoded_test)).select(

@@ -105,6 +105,16 @@ def test_search_scores_equal_rows_once(spark, sf001, monkeypatch, tmp_path):
     assert stored.count() <= 3 * 100 and stored.agg(F.sum("rows")).first()[0] == rows.count()
 
 
+def test_backtest_fits_equal_rows_together(spark, sf001, monkeypatch):
+    fitted, spread = [], M.spread
+    monkeypatch.setattr(M, "FIT_POINTS", 200)
+    monkeypatch.setattr(M, "spread", lambda df, rows: fitted.append(df.count()) or spread(df, rows))
+    rows = copied(M.prepared_incidents(spark, sf001), 50).withColumn("year", F.lit(2019) + F.col("hour") % 2)
+    spec = M.ModelSpec("forest", "forest", dict(numTrees=3, maxDepth=3, maxBins=64, seed=42))
+    row = backtest(spark, rows, [2020], spec).first()
+    assert row.train_rows + row.test_rows == rows.count() and fitted[0] <= 200 + 100 < row.train_rows
+
+
 def test_the_same_forest_however_the_rows_are_split(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "FIT_ROWS", 100)
     rows = M.prepared_incidents(spark, sf001)
