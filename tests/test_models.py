@@ -105,6 +105,23 @@ def test_search_scores_equal_rows_once(spark, sf001, monkeypatch, tmp_path):
     assert stored.count() <= 3 * 100 and stored.agg(F.sum("rows")).first()[0] == rows.count()
 
 
+def test_search_starts_with_the_longest_fits(spark, sf001, monkeypatch):
+    started, forest = [], TU.forest
+    monkeypatch.setattr(TU, "forest", lambda trees, depth, *a, **b: started.append((trees, depth)) or forest(trees, depth, *a, **b))
+    TU.cross_validate_forest(M.prepared_incidents(spark, sf001), [(2, 2), (2, 3), (4, 3)], folds=2, parallelism=1)
+    assert started == [(4, 3), (2, 3), (2, 2)] * 2
+
+
+def test_search_keeps_points_alike_together(spark, sf001):
+    rows = M.prepared_incidents(spark, sf001)
+    points = M.encoded_points(M.fx.fit_features(rows), rows, rows.count(), TU.POINT_ORDER)
+    try:
+        for part in points.select(*TU.POINT_ORDER).rdd.glom().collect():
+            assert part == sorted(part)
+    finally:
+        points.unpersist()
+
+
 def test_backtest_fits_equal_rows_together(spark, sf001, monkeypatch):
     fitted, spread = [], M.spread
     monkeypatch.setattr(M, "FIT_POINTS", 200)
