@@ -122,6 +122,19 @@ def test_search_keeps_points_alike_together(spark, sf001):
         points.unpersist()
 
 
+def test_a_split_reads_its_source_once(spark, sf001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(hour):
+        seen.add(1)
+        return hour
+
+    rows = M.prepared_incidents(spark, sf001)
+    split = M.encode_split(rows.withColumn("hour", F.udf(count, "int").asNondeterministic()("hour")))
+    split.release()
+    assert seen.value == rows.count()
+
+
 def test_backtest_fits_equal_rows_together(spark, sf001, monkeypatch):
     fitted, spread = [], M.spread
     monkeypatch.setattr(M, "FIT_POINTS", 200)
