@@ -105,6 +105,19 @@ def test_search_scores_equal_rows_once(spark, sf001, monkeypatch, tmp_path):
     assert stored.count() <= 3 * 100 and stored.agg(F.sum("rows")).first()[0] == rows.count()
 
 
+def test_search_fits_take_few_partitions(spark, sf001, monkeypatch):
+    found, encoded = [], TU.encoded_points
+
+    def counted(*args):
+        points = encoded(*args)
+        found.append(points.rdd.getNumPartitions())
+        return points
+
+    monkeypatch.setattr(TU, "encoded_points", counted)
+    TU.cross_validate_forest(M.prepared_incidents(spark, sf001), [(2, 2)], folds=2)
+    assert len(found) == 2 and max(found) < M.LEAST_FIT_PARTITIONS
+
+
 def test_search_starts_with_the_longest_fits(spark, sf001, monkeypatch):
     started, forest = [], TU.forest
     monkeypatch.setattr(TU, "forest", lambda trees, depth, *a, **b: started.append((trees, depth)) or forest(trees, depth, *a, **b))
