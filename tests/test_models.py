@@ -118,6 +118,13 @@ def test_search_fits_take_few_partitions(spark, sf001, monkeypatch):
     assert len(found) == 2 and max(found) < M.LEAST_FIT_PARTITIONS
 
 
+def test_refit_scores_equal_test_rows_once(spark, sf001, monkeypatch):
+    scored, exact_auc = [], TU.exact_auc
+    monkeypatch.setattr(TU, "exact_auc", lambda df, *a, **b: scored.append(df.count()) or exact_auc(df, *a, **b))
+    result = TU.tune_forest(spark, copied(M.prepared_incidents(spark, sf001), 50), [(3, 2)], folds=2)
+    assert scored[-1] <= 100 < result.scored_rows
+
+
 def test_search_starts_with_the_longest_fits(spark, sf001, monkeypatch):
     started, forest = [], TU.forest
     monkeypatch.setattr(TU, "forest", lambda trees, depth, *a, **b: started.append((trees, depth)) or forest(trees, depth, *a, **b))
