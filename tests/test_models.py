@@ -41,6 +41,10 @@ def test_scores_are_probabilities(spark, sf001):
     assert 0.0 <= r[0] <= r[1] <= 1.0 and r[2] == 0
 
 
+def test_scoring_moves_no_test_rows(spark, sf001):
+    assert "Exchange" not in M.score_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_grid_search(spark, sf001):
     prepared = M.prepared_incidents(spark, sf001)
     result = TU.tune_forest(spark, prepared, grid=[(5, 2), (10, 3)], folds=3)
