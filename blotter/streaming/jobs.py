@@ -10,19 +10,21 @@ available and return the resulting table.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parse_incident_time
-from blotter.operators.prepare import prepare_incidents
+from blotter.operators.prepare import REQUIRED_FOR_MODEL, prepare_incidents
 from blotter.operators.versions import REVISED_FIELDS, latest_version, revision_effects
-from blotter.plans.modelling import default_models, encode_split, fit_model, prepared_incidents
+from blotter.plans.modelling import LEAST_FIT_PARTITIONS, dealt, default_models, encode_train, fit_model, prepared_incidents
 from blotter.sources.export import parse_export_lines, quarantined, valid_rows
 from blotter.storage import path_exists, run_dir, stored
-from blotter.streaming.sink import compact, keyed_log, publish, read_latest, read_log, read_version, run_available, stream_table
+from blotter.streaming.sink import BATCH_COL, compact, keyed_log, publish, read_latest, read_log, read_version, run_available, stream_table
 from blotter.tables import read_incidents
 
 
@@ -164,25 +166,35 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 def score_stream(spark: SparkSession, incidents: DataFrame, model_path: str, root: str) -> DataFrame:
     """Score a stream of raw incidents with a saved pipeline and append the scores.
 
-    The output is a Parquet file sink, which commits each micro-batch exactly
-    once through its own log.
+    Rows that agree in all inputs of the model have the same score, so each batch scores
+    its different inputs once and joins them to its rows. A batch writes under its
+    batch id, so a replayed batch overwrites itself.
     """
     model = PipelineModel.load(model_path)
-    rows = prepare_incidents(incidents)
-    scored = model.transform(rows).select(
-        "record_id",
-        vector_to_array(F.col("probability"), "float64")[1].alias("probability"),
-        "prediction",
-    )
-    out = os.path.join(root, "scores")
-    writer = scored.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_available(writer, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(out)
+    inputs = [c for c in REQUIRED_FOR_MODEL if c != "label"]
+    out = os.path.join(root, "batch_scores")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare_incidents(batch, keep=("record_id", *inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scored = model.transform(dealt(rows.select(*inputs).distinct(), LEAST_FIT_PARTITIONS)).select(
+                *inputs, vector_to_array(F.col("probability"), "float64")[1].alias("probability"), "prediction"
+            )
+            keyed_log(out)(rows.join(scored, inputs).select("record_id", "probability", "prediction"), batch_id)
+        finally:
+            rows.unpersist()
+
+    run_available(incidents.writeStream.foreachBatch(score), os.path.join(root, "checkpoint"))
+    parts = [spark.read.parquet(out).drop(BATCH_COL)] if path_exists(spark, out) else []
+    earlier = os.path.join(root, "scores")  # where a file sink kept the scores of older runs
+    if path_exists(spark, earlier):
+        parts.append(spark.read.parquet(earlier))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def save_forest(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Fit the forest on the training split and save it with its dictionaries."""
-    split = encode_split(prepared_incidents(spark, tables_dir))
+    split = encode_train(prepared_incidents(spark, tables_dir))
     try:
         spec = next(own for own in default_models() if own.name == "forest")
         forest = fit_model(spec, split).model

@@ -169,3 +169,18 @@ def test_stream_scoring_matches_batch_scoring(spark, sf001, tmp_path):
     assert len(found) == prepared.count()
     assert [(key, prediction) for key, _, prediction in found] == [(key, prediction) for key, _, prediction in wanted]
     assert [score for _, score, _ in found] == pytest.approx([score for _, score, _ in wanted])
+
+
+def test_stream_scores_equal_inputs_once_and_keeps_earlier_scores(spark, sf001, tmp_path, monkeypatch):
+    from blotter.streaming import jobs
+
+    scored, dealt = [], jobs.dealt
+    monkeypatch.setattr(jobs, "dealt", lambda df, n: scored.append(df.count()) or dealt(df, n))
+    incidents = read_incidents(spark, sf001).limit(300).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).drop("_copy")
+    incidents.write.parquet(str(tmp_path / "src"))
+    jobs.save_forest(spark, sf001, str(tmp_path / "model"))
+    earlier = spark.createDataFrame([(-1, 0.5, 0.0)], "record_id long, probability double, prediction double")
+    earlier.write.parquet(str(tmp_path / "run" / "scores"))
+    stream = spark.readStream.schema(INCIDENT_SCHEMA).parquet(str(tmp_path / "src"))
+    got = jobs.score_stream(spark, stream, str(tmp_path / "model"), str(tmp_path / "run"))
+    assert 0 < sum(scored) <= 300 < got.count() and got.where("record_id = -1").count() == 1
