@@ -13,6 +13,14 @@ def test_dictionary_rule(spark):
     assert model.transform(df).count() == 4  # the null row is skipped
 
 
+def test_counted_rows_teach_the_same_dictionaries(spark):
+    seen = [("a", "true", 2), ("b", "false", 3), ("c", "false", 1), ("a", "false", 1)]
+    counted = spark.createDataFrame(seen, "primary_type string, domestic_str string, rows long")
+    rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+    found, wanted = fx.fit_features(counted, "rows"), fx.fit_features(rows)
+    assert [list(m.labels) for m in found.stages[:2]] == [list(m.labels) for m in wanted.stages[:2]] == [["a", "b", "c"], ["false", "true"]]
+
+
 def test_unseen_values_are_skipped(spark):
     train = spark.createDataFrame([("a", "true"), ("b", "false")], "primary_type string, domestic_str string")
     test = spark.createDataFrame([("a", "true"), ("z", "true")], "primary_type string, domestic_str string")

@@ -109,6 +109,19 @@ def test_search_scores_equal_rows_once(spark, sf001, monkeypatch, tmp_path):
     assert stored.count() <= 3 * 100 and stored.agg(F.sum("rows")).first()[0] == rows.count()
 
 
+def learned_from(monkeypatch):
+    """How many rows each dictionary fit is given from now on."""
+    seen, fit = [], M.fx.fit_features
+    monkeypatch.setattr(M.fx, "fit_features", lambda rows, *a: seen.append(rows.count()) or fit(rows, *a))
+    return seen
+
+
+def test_search_and_refit_learn_from_different_rows_only(spark, sf001, monkeypatch):
+    seen = learned_from(monkeypatch)
+    TU.tune_forest(spark, copied(M.prepared_incidents(spark, sf001), 50), [(3, 2)], folds=2)
+    assert len(seen) == 3 and max(seen) <= 100
+
+
 def test_search_fits_take_few_partitions(spark, sf001, monkeypatch):
     found, encoded = [], TU.encoded_points
 
