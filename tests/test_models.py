@@ -159,6 +159,14 @@ def test_search_keeps_points_alike_together(spark, sf001):
         points.unpersist()
 
 
+def test_training_split_keeps_different_rows_only(spark, sf001, monkeypatch):
+    seen, rows = learned_from(monkeypatch), copied(M.prepared_incidents(spark, sf001), 50)
+    split = M.encode_train(rows)
+    split.release()
+    train, _ = M.fx.train_test_split(rows, persist=False)
+    assert seen[0] <= 100 < split.train_rows == train.count()
+
+
 def test_a_split_reads_its_source_once(spark, sf001):
     seen = spark.sparkContext.accumulator(0)
 
